@@ -66,3 +66,4 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+

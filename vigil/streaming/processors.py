@@ -1,0 +1,198 @@
+"""The two stateful steps of the streaming alert job.
+
+Rule state has two keys: a delete names a rule but no devices, while readings
+are keyed by device. So:
+
+1. ``RuleFanout``, keyed by rule_id, remembers which devices each rule is bound
+   to and turns every change into per-device binding ops: ``set`` (a version,
+   possibly switched off) for each listed device and, for a delete, ``unset`` for
+   each device the rule was on. Positions (record_ts, seq) decide, so a late or
+   redelivered change never overrides a newer one.
+2. ``DeviceRules``, keyed by device_key, receives those ops together with the
+   device's readings, applies them in (record_ts, ops first, seq) order to a map
+   of the versions in force, and emits each reading paired with every version in
+   force when it is processed.
+
+Rule fields and reading measures travel as JSON text: pandas would merge null and
+NaN, which the checks treat differently. Every Arrow chunk of a group is gathered
+and sorted before use, since rows reach a processor unordered; the group is one
+micro-batch of one key, bounded by the source's files or offsets per trigger.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# Ship the processors to Python workers by value, so workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Input of RuleFanout: one rule change, fields packed as JSON.
+RULE_INPUT = T.StructType([
+    T.StructField("rule_id", T.StringType()),
+    T.StructField("ts", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("is_tombstone", T.BooleanType()),
+    T.StructField("device_ids", T.ArrayType(T.StringType())),
+    T.StructField("enabled", T.BooleanType()),
+    T.StructField("rule", T.StringType()),
+])
+
+# Binding ops: output of RuleFanout, and with readings the input of DeviceRules.
+# kind: 0 = set, 1 = unset, 2 = reading. ts is epoch microseconds.
+DEVICE_INPUT = T.StructType([
+    T.StructField("device_key", T.StringType()),
+    T.StructField("kind", T.IntegerType()),
+    T.StructField("ts", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("rule_id", T.StringType()),
+    T.StructField("enabled", T.BooleanType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("reading", T.StringType()),
+])
+SET, UNSET, READING = 0, 1, 2
+
+# Output of DeviceRules: one reading paired with one version in force.
+PAIR_OUTPUT = T.StructType([
+    T.StructField("device_key", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.LongType()),
+    T.StructField("reading", T.StringType()),
+    T.StructField("rule_id", T.StringType()),
+    T.StructField("valid_from", T.LongType()),
+    T.StructField("change_seq", T.LongType()),
+    T.StructField("rule", T.StringType()),
+])
+
+_OP_COLUMNS = [f.name for f in DEVICE_INPUT.fields]
+_PAIR_COLUMNS = [f.name for f in PAIR_OUTPUT.fields]
+
+
+def _gather(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    chunks = list(rows)
+    return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+
+
+class RuleFanout(StatefulProcessor):
+    """Keyed by rule_id: the rule's bound devices, and its latest delete."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.devices = handle.getMapState("devices", "device_key string", "ts long, seq long")
+        self.tomb = handle.getValueState("tomb", "ts long, seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        (rule_id,) = key
+        changes = (_gather(rows).drop_duplicates("seq")
+                   .sort_values(["ts", "seq"], kind="stable"))
+        tomb = self.tomb.get()
+        tomb = (int(tomb[0]), int(tomb[1])) if tomb is not None else None
+        out = []
+        for change in changes.itertuples(index=False):
+            pos = (int(change.ts), int(change.seq))
+            if change.is_tombstone:
+                if tomb is not None and pos <= tomb:
+                    continue
+                tomb = pos
+                for (device,), (ts, seq) in list(self.devices.iterator()):
+                    if (int(ts), int(seq)) < pos:
+                        out.append((device, UNSET, pos[0], pos[1], rule_id, None, None, None))
+                        self.devices.removeKey((device,))
+                continue
+            if tomb is not None and pos < tomb:
+                continue
+            listed = change.device_ids if change.device_ids is not None else []
+            for device in dict.fromkeys(d for d in listed if d is not None):
+                current = self.devices.getValue((device,))
+                if current is not None and pos <= (int(current[0]), int(current[1])):
+                    continue
+                self.devices.updateValue((device,), pos)
+                enabled = True if change.enabled is None else bool(change.enabled)
+                out.append((device, SET, pos[0], pos[1], rule_id, enabled, change.rule, None))
+        if tomb is not None:
+            self.tomb.update(tomb)
+        if out:
+            yield pd.DataFrame(out, columns=_OP_COLUMNS)
+
+    def close(self) -> None:
+        pass
+
+
+class DeviceRules(StatefulProcessor):
+    """Keyed by device_key: the versions in force, and the last reading processed.
+
+    A redelivered reading repeats the (record_ts, seq) of its original and, in
+    delivery order, follows it directly; copies in one micro-batch are dropped
+    there, and a copy opening the next micro-batch matches the stored last
+    position. Late readings have other positions and are never dropped. Neither
+    piece of state expires: rules stay in force until changed."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.versions = handle.getMapState(
+            "versions", "rule_id string", "valid_from long, change_seq long, rule string")
+        self.last = handle.getValueState("last_reading", "ts long, seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        (device_key,) = key
+        batch = _gather(rows)
+        batch = batch.sort_values(["ts", "kind", "seq"], kind="stable")
+        batch = batch[~((batch["kind"] == READING) & batch.duplicated(["kind", "seq"]))]
+        last = self.last.get()
+        if last is not None:
+            repeat = ((batch["kind"] == READING) & (batch["ts"] == int(last[0]))
+                      & (batch["seq"] == int(last[1])))
+            batch = batch[~repeat]
+        readings = batch[batch["kind"] == READING]
+        if len(readings):
+            final = readings.iloc[-1]
+            self.last.update((int(final["ts"]), int(final["seq"])))
+        in_force = {rule_id: v for (rule_id,), v in self.versions.iterator()}
+        changed: set[str] = set()
+        out = []
+
+        kinds = batch["kind"].to_numpy()
+        op_rows = np.flatnonzero(kinds != READING)
+        bounds = [*op_rows, len(batch)]
+        start = 0
+        for stop in bounds:
+            if stop > start:
+                out.append(self._pair(device_key, batch.iloc[start:stop], in_force))
+            if stop < len(batch):
+                op = batch.iloc[stop]
+                if op["kind"] == SET and bool(op["enabled"]):
+                    in_force[op["rule_id"]] = (int(op["ts"]), int(op["seq"]), op["rule"])
+                else:
+                    in_force.pop(op["rule_id"], None)
+                changed.add(op["rule_id"])
+            start = stop + 1
+
+        for rule_id in changed:
+            if rule_id in in_force:
+                self.versions.updateValue((rule_id,), in_force[rule_id])
+            elif self.versions.containsKey((rule_id,)):
+                self.versions.removeKey((rule_id,))
+        out = [frame for frame in out if frame is not None and len(frame)]
+        if out:
+            yield pd.concat(out, ignore_index=True)
+
+    @staticmethod
+    def _pair(device_key: str, readings: pd.DataFrame, in_force: dict):
+        if not len(readings) or not in_force:
+            return None
+        reads = readings[["seq", "ts", "reading"]]
+        rules = pd.DataFrame(
+            [(r, v[0], v[1], v[2]) for r, v in in_force.items()],
+            columns=["rule_id", "valid_from", "change_seq", "rule"])
+        pairs = reads.merge(rules, how="cross")
+        pairs.insert(0, "device_key", device_key)
+        return pairs[_PAIR_COLUMNS]
+
+    def close(self) -> None:
+        pass
