@@ -20,14 +20,13 @@ Everything is a built-in Column expression, so it runs inside whole-stage codege
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vigil import schemas as S
-from vigil.functions.catalogue import BUILTIN, Catalogue, Check, Measure, Tamper, TimeOut
+from vigil.functions.catalogue import BUILTIN, Catalogue, Measure, Tamper, TimeOut
 
 # |threshold| in seconds beyond which the time-out comparison cannot be met (or is
 # always met, when negative) for any real timestamp; keeps the microsecond
@@ -57,32 +56,6 @@ class CheckOptions:
             raise ValueError(f"clock must be 'event' or 'processing', not {self.clock!r}")
 
 
-def _by_pair(catalogue: Catalogue, pick: Callable[[Check], Column | None]) -> Column:
-    """CASE device_type, then metric_name, over the catalogue's pairs."""
-    outer = None
-    for device_type, metrics in catalogue.checks.items():
-        inner = None
-        for metric, check in metrics.items():
-            value = pick(check)
-            if value is None:
-                continue
-            cond = F.col("metric_name") == metric
-            inner = F.when(cond, value) if inner is None else inner.when(cond, value)
-        if inner is None:
-            continue
-        cond = F.col("device_type") == device_type
-        outer = F.when(cond, inner) if outer is None else outer.when(cond, inner)
-    return outer if outer is not None else F.lit(None)
-
-
-def _kind(check: Check) -> Column:
-    if isinstance(check, Tamper):
-        return F.lit("tamper")
-    if isinstance(check, TimeOut):
-        return F.lit("timeout")
-    return F.lit("measure")
-
-
 def is_non_finite(c: Column) -> Column:
     return F.isnan(c) | (c == F.lit(float("inf"))) | (c == F.lit(float("-inf")))
 
@@ -98,18 +71,86 @@ def evaluation_time(options: CheckOptions) -> Column:
     return F.col("record_ts")
 
 
-def outcome_columns(options: CheckOptions = CheckOptions()) -> tuple[Column, Column]:
-    """(outcome, checked_value) over a row holding reading and rule-version columns.
+def _metrics(catalogue: Catalogue) -> list[str]:
+    return list(dict.fromkeys([*S.METRIC_NAMES, *(m for _, m, _ in catalogue.pairs())]))
 
-    Expects the reading's device_type, measure columns and record_ts, and the
-    version's metric_name, threshold_type and threshold_value.
-    """
+
+def prepare_readings(readings, options: CheckOptions = CheckOptions()):
+    """Resolve the device-type dispatch once per reading, before any join.
+
+    Adds, per metric, the float measure (``_m_<i>``) or time-out column
+    (``_t_<i>``) the reading's type checks for it, and bitmasks of the metrics the
+    type maps (``_mapped``), answers with a tamper or time-out check, plus whether
+    the type is known or silent. Checking a pair then needs only bit tests."""
     cat = options.catalogue
-    kind = _by_pair(cat, _kind)
-    measure = _by_pair(cat, lambda c: F.col(c.column).cast("float") if isinstance(c, Measure) else None)
-    opened = _by_pair(cat, lambda c: F.col(c.column) if isinstance(c, TimeOut) else None)
-    known = F.coalesce(F.col("device_type").isin(cat.device_types), F.lit(False))
-    silent = F.coalesce(F.col("device_type").isin(sorted(cat.silent_types)), F.lit(False))
+    metrics = _metrics(cat)
+    device_type = F.col("device_type")
+
+    def per_type(values: dict[str, Column]) -> Column:
+        expr = None
+        for t, v in values.items():
+            expr = F.when(device_type == t, v) if expr is None else expr.when(device_type == t, v)
+        return expr if expr is not None else F.lit(None)
+
+    def mask(pick) -> Column:
+        return per_type({t: F.lit(sum(1 << metrics.index(m) for m, c in checks.items() if pick(c)))
+                         for t, checks in cat.checks.items()}).cast("long")
+
+    cols = {
+        "_known": F.coalesce(device_type.isin(cat.device_types), F.lit(False)),
+        "_silent": F.coalesce(device_type.isin(sorted(cat.silent_types)), F.lit(False)),
+        "_mapped": F.coalesce(mask(lambda c: True), F.lit(0).cast("long")),
+        "_tamper": F.coalesce(mask(lambda c: isinstance(c, Tamper)), F.lit(0).cast("long")),
+        "_timeout": F.coalesce(mask(lambda c: isinstance(c, TimeOut)), F.lit(0).cast("long")),
+    }
+    for i, m in enumerate(metrics):
+        measures = {t: F.col(c.column).cast("float") for t, checks in cat.checks.items()
+                    for mm, c in checks.items() if mm == m and isinstance(c, Measure)}
+        if measures:
+            cols[f"_m_{i}"] = per_type(measures)
+        opened = {t: F.col(c.column).cast("timestamp") for t, checks in cat.checks.items()
+                  for mm, c in checks.items() if mm == m and isinstance(c, TimeOut)}
+        if opened:
+            cols[f"_t_{i}"] = per_type(opened)
+    return readings.select("*", *[c.alias(n) for n, c in cols.items()])
+
+
+def prepare_versions(versions, options: CheckOptions = CheckOptions()):
+    """Add the bit of each version's metric (``_bit``, 0 for an unlisted metric)."""
+    metrics = _metrics(options.catalogue)
+    bit = None
+    for i, m in enumerate(metrics):
+        cond = F.col("metric_name") == m
+        bit = F.when(cond, F.lit(1 << i)) if bit is None else bit.when(cond, F.lit(1 << i))
+    return versions.withColumn("_bit", F.coalesce(bit, F.lit(0)).cast("long"))
+
+
+def _pair_columns(columns: list[str], options: CheckOptions) -> dict[str, Column]:
+    """Per pair: the check's kind (null when unmapped), measure and time-out column."""
+    metrics = _metrics(options.catalogue)
+    bit = F.col("_bit")
+    kind = (F.when((F.col("_mapped").bitwiseAND(bit)) == 0, F.lit(None).cast("string"))
+            .when(F.col("_tamper").bitwiseAND(bit) != 0, F.lit("tamper"))
+            .when(F.col("_timeout").bitwiseAND(bit) != 0, F.lit("timeout"))
+            .otherwise(F.lit("measure")))
+
+    def by_bit(prefix: str, cast: str) -> Column:
+        expr = None
+        for i, _ in enumerate(metrics):
+            name = f"{prefix}{i}"
+            if name in columns:
+                cond = bit == (1 << i)
+                expr = F.when(cond, F.col(name)) if expr is None else expr.when(cond, F.col(name))
+        return (expr if expr is not None else F.lit(None)).cast(cast)
+
+    return {"_kind": kind, "_measure": by_bit("_m_", "float"),
+            "_opened": by_bit("_t_", "timestamp")}
+
+
+def _outcome(options: CheckOptions) -> Column:
+    """The outcome CASE over the pair columns of :func:`_pair_columns`."""
+    kind, measure, opened = F.col("_kind"), F.col("_measure"), F.col("_opened")
+    known, silent = F.col("_known"), F.col("_silent")
     thr = F.col("threshold_value")
     comparator = F.col("threshold_type")
     now = evaluation_time(options)
@@ -134,24 +175,36 @@ def outcome_columns(options: CheckOptions = CheckOptions()) -> tuple[Column, Col
                    .when(comparator == "NOT_EQUAL_TO", F.when(measure != thr, S.ALERT).otherwise(S.QUIET)))
     compare = compare.otherwise(S.UNSUPPORTED_COMPARATOR)
 
-    outcome = (F.when(~known, S.UNKNOWN_DEVICE_TYPE)
-               .when(silent & kind.isNull(), S.QUIET)
-               .when(kind.isNull(), S.UNSUPPORTED_METRIC)
-               .when(kind == "tamper", S.ALERT)
-               .when(kind == "timeout", timeout_outcome)
-               .when(measure.isNull(), S.QUIET)
-               .when(is_non_finite(measure) | is_non_finite(thr), S.NON_FINITE)
-               .when(thr.isNull(), S.NULL_THRESHOLD)
-               .otherwise(compare))
-
-    value = (F.when(kind == "timeout", F.unix_millis(opened).cast("float"))
-             .when(kind == "measure", measure))
-    return outcome, value
+    return (F.when(~known, S.UNKNOWN_DEVICE_TYPE)
+            .when(silent & kind.isNull(), S.QUIET)
+            .when(kind.isNull(), S.UNSUPPORTED_METRIC)
+            .when(kind == "tamper", S.ALERT)
+            .when(kind == "timeout", timeout_outcome)
+            .when(measure.isNull(), S.QUIET)
+            .when(is_non_finite(measure) | is_non_finite(thr), S.NON_FINITE)
+            .when(thr.isNull(), S.NULL_THRESHOLD)
+            .otherwise(compare))
 
 
 def with_outcome(pairs, options: CheckOptions = CheckOptions()):
-    """Add ``outcome`` and ``checked_value`` (the value when alert, else null)."""
-    outcome, value = outcome_columns(options)
-    return (pairs.withColumn("outcome", outcome)
-            .withColumn("checked_value",
-                        F.when(F.col("outcome") == S.ALERT, value).cast("float")))
+    """Add ``outcome`` and ``checked_value`` (the value when alert, else null).
+
+    Expects the reading's device_type, measure columns and record_ts, and the
+    version's metric_name, threshold_type and threshold_value. Plans that join
+    call :func:`prepare_readings` and :func:`prepare_versions` on each side first,
+    so the per-type dispatch runs once per reading rather than once per pair."""
+    if "_mapped" not in pairs.columns:
+        pairs = prepare_readings(pairs, options)
+    if "_bit" not in pairs.columns:
+        pairs = prepare_versions(pairs, options)
+    helpers = [c for c in pairs.columns
+               if c.startswith(("_m_", "_t_")) or c in ("_known", "_silent", "_mapped", "_tamper",
+                                                         "_timeout", "_bit")]
+    staged = pairs.select("*", *[c.alias(n) for n, c in
+                                 _pair_columns(pairs.columns, options).items()])
+    staged = staged.withColumn("outcome", _outcome(options))
+    value = (F.when(F.col("outcome") != S.ALERT, F.lit(None))
+             .when(F.col("_kind") == "timeout", F.unix_millis("_opened").cast("float"))
+             .when(F.col("_kind") == "measure", F.col("_measure")))
+    return (staged.withColumn("checked_value", value.cast("float"))
+            .drop("_kind", "_measure", "_opened", *helpers))

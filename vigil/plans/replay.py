@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from vigil import schemas as S
 from vigil.functions.alerts import message, random_id, stable_id
-from vigil.functions.checks import CheckOptions, evaluation_time, with_outcome
+from vigil.functions.checks import (CheckOptions, evaluation_time, prepare_readings,
+                                   prepare_versions, with_outcome)
 from vigil.operators.asof import DEFAULT_BUCKET_SECONDS, pair_as_of, pair_snapshot
 from vigil.operators.bindings import active_bindings, binding_versions
 
@@ -39,14 +40,16 @@ def evaluate(readings: DataFrame, rule_changes: DataFrame | None = None,
     if versions is None:
         versions = binding_versions(rule_changes, options.order, options.scope,
                                     log_key=rule_log_key)
-    pairs = pair_as_of(readings, versions, options.bucket_seconds)
+    pairs = pair_as_of(prepare_readings(readings, options.checks),
+                       prepare_versions(versions, options.checks), options.bucket_seconds)
     return with_outcome(pairs, options.checks)
 
 
 def evaluate_snapshot(readings: DataFrame, snapshot: DataFrame,
                       checks: CheckOptions = CheckOptions()) -> DataFrame:
     """Every reading checked against one fixed set of versions of its device."""
-    return with_outcome(pair_snapshot(readings, snapshot), checks)
+    pairs = pair_snapshot(prepare_readings(readings, checks), prepare_versions(snapshot, checks))
+    return with_outcome(pairs, checks)
 
 
 def alert_rows(evaluated: DataFrame, checks: CheckOptions = CheckOptions(),
