@@ -7,8 +7,35 @@ from pyspark.sql import functions as F
 
 
 def _words(c: Column) -> Column:
-    """Enum symbol as words: lower case, '_' as a space; a missing symbol prints null."""
-    return F.coalesce(F.lower(F.translate(c, "_", " ")), F.lit("null"))
+    """Enum symbol as words: lower case, '_' as a space."""
+    return F.lower(F.translate(c, "_", " "))
+
+
+def float_text(c: Column) -> Column:
+    """A 32-bit float as the shortest decimal that reads back as the same float,
+    printed the Java way: 225.0 and 807.3 between 10^-3 and 10^7, otherwise
+    computerized notation such as 1.0E7 or 3.0653904E11; NaN, Infinity, -0.0.
+
+    Spark's own cast is shortest inside [10^-3, 10^7) but may carry extra digits
+    in E-notation; there the shortest mantissa is found by rounding to 1..9
+    significant digits and keeping the first that parses back to the float."""
+    f = c.cast("float")
+    d = f.cast("double")
+    candidates = [F.format_string(f"%.{p - 1}e", d) for p in range(1, 10)]
+    shortest = None
+    for cand in candidates[:-1]:
+        hit = cand.cast("float") == f
+        shortest = F.when(hit, cand) if shortest is None else shortest.when(hit, cand)
+    shortest = shortest.otherwise(candidates[-1])
+    mantissa = F.substring_index(shortest, "e", 1)
+    exponent = F.substring_index(shortest, "e", -1).cast("int")
+    mantissa = F.when(F.instr(mantissa, ".") == 0, F.concat(mantissa, F.lit(".0"))) \
+        .otherwise(mantissa)
+    scientific = F.concat(mantissa, F.lit("E"), exponent.cast("string"))
+    magnitude = F.abs(d)
+    e_notation = ((magnitude >= 1e7) | (magnitude < 1e-3)) & (magnitude > 0) \
+        & ~F.isnan(d) & (magnitude != float("inf"))
+    return F.when(e_notation, scientific).otherwise(f.cast("string"))
 
 
 def message(metric: str | Column = "metric_name", comparator: str | Column = "threshold_type",
@@ -16,13 +43,14 @@ def message(metric: str | Column = "metric_name", comparator: str | Column = "th
     """'The value of <metric> is <comparator>, defined normal threshold <threshold>'.
 
     The threshold prints as Java prints a float (225.0, 1.0E7, 1.0E-4, NaN) and a
-    null threshold as 'null'. The reading itself never appears.
+    null threshold as 'null'. A version without a metric or comparator symbol has
+    no message (null). The reading itself never appears.
     """
     metric, comparator, threshold = (F.col(c) if isinstance(c, str) else c
                                      for c in (metric, comparator, threshold))
     return F.concat(F.lit("The value of "), _words(metric), F.lit(" is "), _words(comparator),
                     F.lit(", defined normal threshold "),
-                    F.coalesce(threshold.cast("float").cast("string"), F.lit("null")))
+                    F.coalesce(float_text(threshold), F.lit("null")))
 
 
 def stable_id(*cols: str | Column) -> Column:

@@ -93,8 +93,9 @@ outcomes AS (
     END AS checked_value
   FROM (SELECT *, CASE
     WHEN device_type NOT IN ({_TYPE_LIST}{extra_types}) THEN 'unknown_device_type'
-    WHEN device_type = 'SmartLight' AND metric_name <> 'ENERGY_CONSUMED' THEN 'quiet'
-    WHEN device_type || '|' || metric_name NOT IN ({_PAIR_LIST}{extra_pairs})
+    WHEN device_type = 'SmartLight' AND metric_name IS DISTINCT FROM 'ENERGY_CONSUMED'
+      THEN 'quiet'
+    WHEN coalesce(device_type || '|' || metric_name, '') NOT IN ({_PAIR_LIST}{extra_pairs})
       THEN 'unsupported_metric'
     WHEN metric_name = 'TAMPER' THEN 'alert'
     WHEN metric_name = 'TIME_OUT' THEN CASE
