@@ -10,8 +10,11 @@ are keyed by device. So:
    redelivered change never overrides a newer one.
 2. ``DeviceRules``, keyed by device_key, receives those ops together with the
    device's readings, applies them in (record_ts, ops first, seq) order to a map
-   of the versions in force, and emits each reading paired with every version in
-   force when it is processed.
+   of the versions in force, and emits the readings once each plus, per version,
+   the span of the micro-batch's time line in which it is in force. Joining the
+   two on device and span (in the JVM) pairs every reading with the versions in
+   force when it is processed; a reading older than the rules it meets still
+   meets them, since state from earlier micro-batches spans from the start.
 
 Rule fields and reading measures travel as JSON text: pandas would merge null and
 NaN, which the checks treat differently. Every Arrow chunk of a group is gathered
@@ -60,8 +63,11 @@ DEVICE_INPUT = T.StructType([
 ])
 SET, UNSET, READING = 0, 1, 2
 
-# Output of DeviceRules: one reading paired with one version in force.
-PAIR_OUTPUT = T.StructType([
+# Output of DeviceRules: readings (row_type 0) and version spans (row_type 1). A
+# span [span_from, span_to) is in epoch microseconds of record_ts; spans of state
+# carried from earlier micro-batches start at the smallest long.
+SEGMENT_OUTPUT = T.StructType([
+    T.StructField("row_type", T.IntegerType()),
     T.StructField("device_key", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField("ts", T.LongType()),
@@ -70,10 +76,14 @@ PAIR_OUTPUT = T.StructType([
     T.StructField("valid_from", T.LongType()),
     T.StructField("change_seq", T.LongType()),
     T.StructField("rule", T.StringType()),
+    T.StructField("span_from", T.LongType()),
+    T.StructField("span_to", T.LongType()),
 ])
+READING_ROW, SPAN_ROW = 0, 1
+_EARLIEST, _LATEST = -(2 ** 63), 2 ** 63 - 1
 
 _OP_COLUMNS = [f.name for f in DEVICE_INPUT.fields]
-_PAIR_COLUMNS = [f.name for f in PAIR_OUTPUT.fields]
+_SEGMENT_COLUMNS = [f.name for f in SEGMENT_OUTPUT.fields]
 
 
 def _gather(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -142,57 +152,73 @@ class DeviceRules(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         (device_key,) = key
         batch = _gather(rows)
-        batch = batch.sort_values(["ts", "kind", "seq"], kind="stable")
-        batch = batch[~((batch["kind"] == READING) & batch.duplicated(["kind", "seq"]))]
-        last = self.last.get()
-        if last is not None:
-            repeat = ((batch["kind"] == READING) & (batch["ts"] == int(last[0]))
-                      & (batch["seq"] == int(last[1])))
-            batch = batch[~repeat]
-        readings = batch[batch["kind"] == READING]
-        if len(readings):
-            final = readings.iloc[-1]
-            self.last.update((int(final["ts"]), int(final["seq"])))
-        in_force = {rule_id: v for (rule_id,), v in self.versions.iterator()}
-        changed: set[str] = set()
-        out = []
+        kind = batch["kind"].to_numpy()
+        ts = batch["ts"].to_numpy()
+        seq = batch["seq"].to_numpy()
+        order = np.lexsort((seq, kind, ts))
+        is_reading = kind[order] == READING
+        reading_rows = order[is_reading]
+        op_rows = order[~is_reading]
 
-        kinds = batch["kind"].to_numpy()
-        op_rows = np.flatnonzero(kinds != READING)
-        bounds = [*op_rows, len(batch)]
-        start = 0
-        for stop in bounds:
-            if stop > start:
-                out.append(self._pair(device_key, batch.iloc[start:stop], in_force))
-            if stop < len(batch):
-                op = batch.iloc[stop]
-                if op["kind"] == SET and bool(op["enabled"]):
-                    in_force[op["rule_id"]] = (int(op["ts"]), int(op["seq"]), op["rule"])
+        out = []
+        if len(reading_rows):
+            r_seq, r_ts = seq[reading_rows], ts[reading_rows]
+            keep = np.ones(len(reading_rows), dtype=bool)
+            keep[1:] = ~((r_seq[1:] == r_seq[:-1]) & (r_ts[1:] == r_ts[:-1]))
+            last = self.last.get()
+            if last is not None:
+                keep &= ~((r_ts == int(last[0])) & (r_seq == int(last[1])))
+            reading_rows = reading_rows[keep]
+        if len(reading_rows):
+            final = reading_rows[-1]
+            self.last.update((int(ts[final]), int(seq[final])))
+            n = len(reading_rows)
+            out.append(pd.DataFrame({
+                "row_type": np.full(n, READING_ROW, dtype=np.int32), "device_key": device_key,
+                "seq": seq[reading_rows], "ts": ts[reading_rows],
+                "reading": batch["reading"].to_numpy()[reading_rows],
+                "rule_id": None, "valid_from": None, "change_seq": None, "rule": None,
+                "span_from": None, "span_to": None}))
+
+        if len(reading_rows) or len(op_rows):
+            in_force = {rule_id: (int(v[0]), int(v[1]), v[2])
+                        for (rule_id,), v in self.versions.iterator()}
+            opened = {rule_id: _EARLIEST for rule_id in in_force}
+            spans, changed = [], set()
+            rule_ids = batch["rule_id"].to_numpy()
+            enabled = batch["enabled"].to_numpy()
+            rules = batch["rule"].to_numpy()
+            for i in op_rows:
+                rule_id, at = rule_ids[i], int(ts[i])
+                if rule_id in opened:
+                    if at > opened[rule_id]:
+                        spans.append((rule_id, *in_force[rule_id], opened[rule_id], at))
+                    del opened[rule_id]
+                if kind[i] == SET and bool(enabled[i]):
+                    in_force[rule_id] = (at, int(seq[i]), rules[i])
+                    opened[rule_id] = at
                 else:
-                    in_force.pop(op["rule_id"], None)
-                changed.add(op["rule_id"])
-            start = stop + 1
-
-        for rule_id in changed:
-            if rule_id in in_force:
-                self.versions.updateValue((rule_id,), in_force[rule_id])
-            elif self.versions.containsKey((rule_id,)):
-                self.versions.removeKey((rule_id,))
-        out = [frame for frame in out if frame is not None and len(frame)]
+                    in_force.pop(rule_id, None)
+                changed.add(rule_id)
+            if len(reading_rows):
+                spans += [(rule_id, *in_force[rule_id], start, _LATEST)
+                          for rule_id, start in opened.items()]
+                if spans:
+                    frame = pd.DataFrame(spans, columns=["rule_id", "valid_from", "change_seq",
+                                                         "rule", "span_from", "span_to"])
+                    frame.insert(0, "reading", None)
+                    frame.insert(0, "ts", None)
+                    frame.insert(0, "seq", None)
+                    frame.insert(0, "device_key", device_key)
+                    frame.insert(0, "row_type", SPAN_ROW)
+                    out.append(frame)
+            for rule_id in changed:
+                if rule_id in in_force:
+                    self.versions.updateValue((rule_id,), in_force[rule_id])
+                elif self.versions.containsKey((rule_id,)):
+                    self.versions.removeKey((rule_id,))
         if out:
-            yield pd.concat(out, ignore_index=True)
-
-    @staticmethod
-    def _pair(device_key: str, readings: pd.DataFrame, in_force: dict):
-        if not len(readings) or not in_force:
-            return None
-        reads = readings[["seq", "ts", "reading"]]
-        rules = pd.DataFrame(
-            [(r, v[0], v[1], v[2]) for r, v in in_force.items()],
-            columns=["rule_id", "valid_from", "change_seq", "rule"])
-        pairs = reads.merge(rules, how="cross")
-        pairs.insert(0, "device_key", device_key)
-        return pairs[_PAIR_COLUMNS]
+            yield pd.concat(out, ignore_index=True)[_SEGMENT_COLUMNS]
 
     def close(self) -> None:
         pass
