@@ -14,7 +14,7 @@ def plan_text(df) -> str:
 
 
 def test_alert_path_has_no_python_and_no_nested_loops(spark, sf001):
-    df = Q._alerts(spark, sf001)
+    df = Q.replay_alerts(spark, sf001)
     df.write.format("noop").mode("overwrite").save()
     text = plan_text(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin",

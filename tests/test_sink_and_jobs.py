@@ -16,7 +16,7 @@ from vigil.sources import tables as T
 
 
 def test_alert_records_round_trip_and_write_once(spark, sf0001):
-    alerts = R.alert_rows(Q._replay(spark, sf0001))
+    alerts = R.alert_rows(Q.evaluated_replay(spark, sf0001))
     sink_dir = run_dir(spark, "sink-test")
     sinks.write_alert_batch(alerts, sink_dir, "b0")
     assert not sinks.write_batch_once(sinks.alert_records(alerts), f"{sink_dir}/records/batch=b0")

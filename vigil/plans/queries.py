@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil import schemas as S
 from vigil.functions.alerts import message
 from vigil.functions.catalogue import AIR_QUALITY, BUILTIN
 from vigil.functions.checks import CheckOptions
@@ -31,15 +30,15 @@ def _versions(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return B.binding_versions(T.rule_changes(spark, tables_dir), **kw)
 
 
-def _replay(spark: SparkSession, tables_dir: str, readings: DataFrame | None = None,
+def evaluated_replay(spark: SparkSession, tables_dir: str, readings: DataFrame | None = None,
             options: R.ReplayOptions = R.ReplayOptions(), versions: DataFrame | None = None):
     readings = T.readings(spark, tables_dir) if readings is None else readings
     changes = T.rule_changes(spark, tables_dir)
     return R.evaluate(readings, changes, options, versions=versions)
 
 
-def _alerts(spark, tables_dir, readings=None, options=R.ReplayOptions(), versions=None):
-    evaluated = _replay(spark, tables_dir, readings, options, versions)
+def replay_alerts(spark, tables_dir, readings=None, options=R.ReplayOptions(), versions=None):
+    evaluated = evaluated_replay(spark, tables_dir, readings, options, versions)
     return R.alert_rows(evaluated, options.checks)
 
 
@@ -104,19 +103,19 @@ def rules_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- pairs and outcomes ---------------------------------------------------------------
 
 def reading_rule_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.pair_rows(_replay(spark, tables_dir))
+    return R.pair_rows(evaluated_replay(spark, tables_dir))
 
 
 def reading_rule_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.outcome_rows(_replay(spark, tables_dir))
+    return R.outcome_rows(evaluated_replay(spark, tables_dir))
 
 
 def alerts_per_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.alerts_per_reading(_replay(spark, tables_dir))
+    return R.alerts_per_reading(evaluated_replay(spark, tables_dir))
 
 
 def evaluation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.error_rows(_replay(spark, tables_dir))
+    return R.error_rows(evaluated_replay(spark, tables_dir))
 
 
 # --- alert replays --------------------------------------------------------------------
@@ -124,7 +123,7 @@ def evaluation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alerts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The replay job: alerts and error pairs written to their own tables."""
     out = run_dir(spark, "alerts_as_of")
-    alerts_path, _ = R.run_replay(_replay(spark, tables_dir), out)
+    alerts_path, _ = R.run_replay(evaluated_replay(spark, tables_dir), out)
     return spark.read.parquet(alerts_path)
 
 
@@ -139,46 +138,46 @@ def alerts_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = F.col("record_ts")
     week = T.readings(spark, tables_dir).where(
         (ts >= F.lit(RANGE_START).cast("timestamp")) & (ts < F.lit(RANGE_END).cast("timestamp")))
-    return _alerts(spark, tables_dir, readings=week)
+    return replay_alerts(spark, tables_dir, readings=week)
 
 
 def alerts_replace_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir, options=R.ReplayOptions(scope="replace"))
+    return replay_alerts(spark, tables_dir, options=R.ReplayOptions(scope="replace"))
 
 
 def alerts_with_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir,
+    return replay_alerts(spark, tables_dir,
                    options=R.ReplayOptions(checks=CheckOptions(equality=True)))
 
 
 def alerts_elapsed_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir,
+    return replay_alerts(spark, tables_dir,
                    options=R.ReplayOptions(checks=CheckOptions(timeout="elapsed")))
 
 
 def alerts_processing_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir,
+    return replay_alerts(spark, tables_dir,
                    options=R.ReplayOptions(checks=CheckOptions(clock="processing")))
 
 
 def alerts_log_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir, options=R.ReplayOptions(order="log"))
+    return replay_alerts(spark, tables_dir, options=R.ReplayOptions(order="log"))
 
 
 def alerts_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts, or an EvaluationError at the first pair that cannot be evaluated."""
-    return R.strict_alerts(_replay(spark, tables_dir))
+    return R.strict_alerts(evaluated_replay(spark, tables_dir))
 
 
 def custom_device_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = CheckOptions(catalogue=BUILTIN.extend(AIR_QUALITY))
     readings = _readings_of_type(spark, tables_dir, "AirQualitySensor")
-    return _alerts(spark, tables_dir, readings=readings, options=R.ReplayOptions(checks=checks))
+    return replay_alerts(spark, tables_dir, readings=readings, options=R.ReplayOptions(checks=checks))
 
 
 def _metric_alerts(spark, tables_dir, metric: str) -> DataFrame:
     versions = _versions(spark, tables_dir).where(F.col("metric_name") == metric)
-    return _alerts(spark, tables_dir, versions=versions)
+    return replay_alerts(spark, tables_dir, versions=versions)
 
 
 def battery_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,33 +193,33 @@ def tamper_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def door_sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "DoorSensor"))
+    return replay_alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "DoorSensor"))
 
 
 def energy_meter_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "EnergyMeter"))
+    return replay_alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "EnergyMeter"))
 
 
 def smart_light_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "SmartLight"))
+    return replay_alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "SmartLight"))
 
 
 def smart_plug_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "SmartPlug"))
+    return replay_alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "SmartPlug"))
 
 
 def soil_moisture_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir,
+    return replay_alerts(spark, tables_dir,
                    readings=_readings_of_type(spark, tables_dir, "SoilMoistureSensor"))
 
 
 def temperature_sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir,
+    return replay_alerts(spark, tables_dir,
                    readings=_readings_of_type(spark, tables_dir, "TemperatureSensor"))
 
 
 def thermostat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "Thermostat"))
+    return replay_alerts(spark, tables_dir, readings=_readings_of_type(spark, tables_dir, "Thermostat"))
 
 
 def alerts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

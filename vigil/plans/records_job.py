@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vigil import schemas as S
 from vigil.operators.bindings import binding_versions
 from vigil.plans import replay as R
-from vigil.plans.queries import _replay
+from vigil.plans.queries import evaluated_replay
 from vigil.session import run_dir, work_dir
 from vigil.sources import records as D
 from vigil.sources import sinks
@@ -146,6 +146,6 @@ def alert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     and writes nothing twice."""
     name = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     sink_dir = f"{work_dir(spark)}/alert_sink/{name}"
-    alerts = R.alert_rows(_replay(spark, tables_dir))
+    alerts = R.alert_rows(evaluated_replay(spark, tables_dir))
     sinks.write_alert_batch(alerts, sink_dir, "replay")
     return sinks.read_alert_records(spark, sink_dir)
