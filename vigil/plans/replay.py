@@ -57,35 +57,39 @@ def alert_rows(evaluated: DataFrame, checks: CheckOptions = CheckOptions(),
     """One alert per (reading, rule) whose outcome is alert.
 
     Ids hash the reading's key and the rule id, so reruns give the same ids; the
-    processing clock gives random ids and the run's wall-clock time instead."""
-    alerts = (evaluated.where(F.col("outcome") == S.ALERT)
-              .dropDuplicates([*reading_key, "rule_id"]))
+    processing clock gives random ids and the run's wall-clock time instead.
+    Copies of a redelivered reading give identical rows, which ``distinct`` folds
+    (a hash aggregate, partial before the shuffle)."""
+    alerts = evaluated.where(F.col("outcome") == S.ALERT)
+    columns = [*reading_key, "device_key", "device_id", "rule_id", "severity",
+               message().alias("message"), F.col("checked_value").alias("actual_value")]
     if checks.clock == "processing":
-        alert_id, timestamp = random_id(), evaluation_time(checks)
-    else:
-        alert_id, timestamp = stable_id(*reading_key, "rule_id"), F.col("record_ts")
+        unique = alerts.select(*columns).distinct()
+        return unique.select(*reading_key, "device_key", random_id().alias("alert_id"),
+                             "device_id", "rule_id", "severity",
+                             evaluation_time(checks).alias("timestamp"), "message",
+                             "actual_value")
     return alerts.select(
-        *reading_key, "device_key", alert_id.alias("alert_id"), "device_id", "rule_id",
-        "severity", timestamp.alias("timestamp"), message().alias("message"),
-        F.col("checked_value").alias("actual_value"))
+        *reading_key, "device_key", stable_id(*reading_key, "rule_id").alias("alert_id"),
+        "device_id", "rule_id", "severity", F.col("record_ts").alias("timestamp"),
+        *columns[5:]).distinct()
 
 
 def error_rows(evaluated: DataFrame, reading_key: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Pairs that cannot be evaluated, with the reason as ``error``."""
     return (evaluated.where(F.col("outcome").isin(S.ERROR_OUTCOMES))
-            .dropDuplicates([*reading_key, "rule_id"])
             .select(*reading_key, "device_key", "device_type", "rule_id", "change_seq",
-                    "metric_name", "threshold_type", F.col("outcome").alias("error")))
+                    "metric_name", "threshold_type", F.col("outcome").alias("error"))
+            .distinct())
 
 
 def pair_rows(evaluated: DataFrame, reading_key: tuple[str, ...] = ("seq",)) -> DataFrame:
-    return (evaluated.dropDuplicates([*reading_key, "rule_id"])
-            .select(*reading_key, "device_key", "rule_id", "change_seq"))
+    return evaluated.select(*reading_key, "device_key", "rule_id", "change_seq").distinct()
 
 
 def outcome_rows(evaluated: DataFrame, reading_key: tuple[str, ...] = ("seq",)) -> DataFrame:
-    return (evaluated.dropDuplicates([*reading_key, "rule_id"])
-            .select(*reading_key, "device_key", "rule_id", "outcome", "checked_value"))
+    return (evaluated.select(*reading_key, "device_key", "rule_id", "outcome", "checked_value")
+            .distinct())
 
 
 def alerts_per_reading(evaluated: DataFrame) -> DataFrame:
