@@ -270,3 +270,21 @@ def test_versions_of_simple_history(spark):
                  for r in binding_versions(rules_df(spark, rules)).collect())
     assert got == [("d1", naive(at(0)), naive(at(4))), ("d2", naive(at(0)), naive(at(2))),
                    ("d2", naive(at(2)), naive(at(4))), ("d3", naive(at(0)), naive(at(4)))]
+
+
+def test_catalogue_extension_for_a_new_device_type(spark):
+    from vigil.functions.catalogue import BUILTIN, TimeOut
+    catalogue = BUILTIN.extend({"Freezer": {"TEMPERATURE": "temperature",
+                                            "TIME_OUT": TimeOut("last_opened")}})
+    rules = [rule(metric="TEMPERATURE", comparator="GREATER_THAN", threshold=-18.0),
+             rule("r2", seq=1, metric="TIME_OUT", threshold=60.0),
+             rule("r3", seq=2, metric="HUMIDITY", threshold=1.0)]
+    readings = [reading(0, 10, device_type="Freezer", temperature=-12.0, last_opened=at(100))]
+    evaluated = R.evaluate(readings_df(spark, readings), rules_df(spark, rules),
+                           R.ReplayOptions(checks=CheckOptions(catalogue=catalogue)))
+    got = {(r.rule_id, r.outcome) for r in R.outcome_rows(evaluated).collect()}
+    assert got == {("r1", "alert"), ("r2", "alert"), ("r3", "unsupported_metric")}
+    builtin = {(r.rule_id, r.outcome) for r in R.outcome_rows(R.evaluate(
+        readings_df(spark, readings), rules_df(spark, rules))).collect()}
+    assert builtin == {("r1", "unknown_device_type"), ("r2", "unknown_device_type"),
+                       ("r3", "unknown_device_type")}
