@@ -61,10 +61,10 @@ def alert_rows(evaluated: DataFrame, checks: CheckOptions = CheckOptions(),
     Copies of a redelivered reading give identical rows, which ``distinct`` folds
     (a hash aggregate, partial before the shuffle)."""
     alerts = evaluated.where(F.col("outcome") == S.ALERT)
-    columns = [*reading_key, "device_key", "device_id", "rule_id", "severity",
-               message().alias("message"), F.col("checked_value").alias("actual_value")]
+    text_and_value = [message().alias("message"), F.col("checked_value").alias("actual_value")]
     if checks.clock == "processing":
-        unique = alerts.select(*columns).distinct()
+        unique = alerts.select(*reading_key, "device_key", "device_id", "rule_id", "severity",
+                               *text_and_value).distinct()
         return unique.select(*reading_key, "device_key", random_id().alias("alert_id"),
                              "device_id", "rule_id", "severity",
                              evaluation_time(checks).alias("timestamp"), "message",
@@ -72,7 +72,7 @@ def alert_rows(evaluated: DataFrame, checks: CheckOptions = CheckOptions(),
     return alerts.select(
         *reading_key, "device_key", stable_id(*reading_key, "rule_id").alias("alert_id"),
         "device_id", "rule_id", "severity", F.col("record_ts").alias("timestamp"),
-        *columns[5:]).distinct()
+        *text_and_value).distinct()
 
 
 def error_rows(evaluated: DataFrame, reading_key: tuple[str, ...] = ("seq",)) -> DataFrame:
