@@ -58,21 +58,22 @@ def alert_rows(evaluated: DataFrame, checks: CheckOptions = CheckOptions(),
 
     Ids hash the reading's key and the rule id, so reruns give the same ids; the
     processing clock gives random ids and the run's wall-clock time instead.
-    Copies of a redelivered reading give identical rows, which ``distinct`` folds
-    (a hash aggregate, partial before the shuffle)."""
-    alerts = evaluated.where(F.col("outcome") == S.ALERT)
-    text_and_value = [message().alias("message"), F.col("checked_value").alias("actual_value")]
+    Copies of a redelivered reading give identical rows: ``distinct`` over the
+    short source columns folds them (a hash aggregate, partial before the
+    shuffle), and the id and message are built once per alert afterwards."""
+    unique = (evaluated.where(F.col("outcome") == S.ALERT)
+              .select(*reading_key, "device_key", "device_id", "rule_id", "severity",
+                      "record_ts", "metric_name", "threshold_type", "threshold_value",
+                      "checked_value")
+              .distinct())
     if checks.clock == "processing":
-        unique = alerts.select(*reading_key, "device_key", "device_id", "rule_id", "severity",
-                               *text_and_value).distinct()
-        return unique.select(*reading_key, "device_key", random_id().alias("alert_id"),
-                             "device_id", "rule_id", "severity",
-                             evaluation_time(checks).alias("timestamp"), "message",
-                             "actual_value")
-    return alerts.select(
-        *reading_key, "device_key", stable_id(*reading_key, "rule_id").alias("alert_id"),
-        "device_id", "rule_id", "severity", F.col("record_ts").alias("timestamp"),
-        *text_and_value).distinct()
+        alert_id, timestamp = random_id(), evaluation_time(checks)
+    else:
+        alert_id, timestamp = stable_id(*reading_key, "rule_id"), F.col("record_ts")
+    return unique.select(
+        *reading_key, "device_key", alert_id.alias("alert_id"), "device_id", "rule_id",
+        "severity", timestamp.alias("timestamp"), message().alias("message"),
+        F.col("checked_value").alias("actual_value"))
 
 
 def error_rows(evaluated: DataFrame, reading_key: tuple[str, ...] = ("seq",)) -> DataFrame:
