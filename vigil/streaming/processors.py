@@ -102,8 +102,10 @@ class RuleFanout(StatefulProcessor):
         (rule_id,) = key
         changes = (_gather(rows).drop_duplicates("seq")
                    .sort_values(["ts", "seq"], kind="stable"))
-        tomb = self.tomb.get()
-        tomb = (int(tomb[0]), int(tomb[1])) if tomb is not None else None
+        stored_tomb = self.tomb.get()
+        tomb = (int(stored_tomb[0]), int(stored_tomb[1])) if stored_tomb is not None else None
+        devices = {device: (int(ts), int(seq)) for (device,), (ts, seq) in self.devices.iterator()}
+        updated, removed = set(), set()
         out = []
         for change in changes.itertuples(index=False):
             pos = (int(change.ts), int(change.seq))
@@ -111,22 +113,29 @@ class RuleFanout(StatefulProcessor):
                 if tomb is not None and pos <= tomb:
                     continue
                 tomb = pos
-                for (device,), (ts, seq) in list(self.devices.iterator()):
-                    if (int(ts), int(seq)) < pos:
-                        out.append((device, UNSET, pos[0], pos[1], rule_id, None, None, None))
-                        self.devices.removeKey((device,))
+                for device in [d for d, at in devices.items() if at < pos]:
+                    out.append((device, UNSET, pos[0], pos[1], rule_id, None, None, None))
+                    del devices[device]
+                    removed.add(device)
+                    updated.discard(device)
                 continue
             if tomb is not None and pos < tomb:
                 continue
             listed = change.device_ids if change.device_ids is not None else []
             for device in dict.fromkeys(d for d in listed if d is not None):
-                current = self.devices.getValue((device,))
-                if current is not None and pos <= (int(current[0]), int(current[1])):
+                current = devices.get(device)
+                if current is not None and pos <= current:
                     continue
-                self.devices.updateValue((device,), pos)
+                devices[device] = pos
+                updated.add(device)
+                removed.discard(device)
                 enabled = True if change.enabled is None else bool(change.enabled)
                 out.append((device, SET, pos[0], pos[1], rule_id, enabled, change.rule, None))
-        if tomb is not None:
+        for device in removed:
+            self.devices.removeKey((device,))
+        for device in updated:
+            self.devices.updateValue((device,), devices[device])
+        if tomb is not None and tomb != (tuple(stored_tomb) if stored_tomb is not None else None):
             self.tomb.update(tomb)
         if out:
             yield pd.DataFrame(out, columns=_OP_COLUMNS)
@@ -160,7 +169,6 @@ class DeviceRules(StatefulProcessor):
         reading_rows = order[is_reading]
         op_rows = order[~is_reading]
 
-        out = []
         if len(reading_rows):
             r_seq, r_ts = seq[reading_rows], ts[reading_rows]
             keep = np.ones(len(reading_rows), dtype=bool)
@@ -169,56 +177,55 @@ class DeviceRules(StatefulProcessor):
             if last is not None:
                 keep &= ~((r_ts == int(last[0])) & (r_seq == int(last[1])))
             reading_rows = reading_rows[keep]
+        if not len(reading_rows) and not len(op_rows):
+            return
         if len(reading_rows):
             final = reading_rows[-1]
             self.last.update((int(ts[final]), int(seq[final])))
-            n = len(reading_rows)
-            out.append(pd.DataFrame({
-                "row_type": np.full(n, READING_ROW, dtype=np.int32), "device_key": device_key,
-                "seq": seq[reading_rows], "ts": ts[reading_rows],
-                "reading": batch["reading"].to_numpy()[reading_rows],
-                "rule_id": None, "valid_from": None, "change_seq": None, "rule": None,
-                "span_from": None, "span_to": None}))
-
-        if len(reading_rows) or len(op_rows):
-            in_force = {rule_id: (int(v[0]), int(v[1]), v[2])
-                        for (rule_id,), v in self.versions.iterator()}
-            opened = {rule_id: _EARLIEST for rule_id in in_force}
-            spans, changed = [], set()
-            rule_ids = batch["rule_id"].to_numpy()
-            enabled = batch["enabled"].to_numpy()
-            rules = batch["rule"].to_numpy()
-            for i in op_rows:
-                rule_id, at = rule_ids[i], int(ts[i])
-                if rule_id in opened:
-                    if at > opened[rule_id]:
-                        spans.append((rule_id, *in_force[rule_id], opened[rule_id], at))
-                    del opened[rule_id]
-                if kind[i] == SET and bool(enabled[i]):
-                    in_force[rule_id] = (at, int(seq[i]), rules[i])
-                    opened[rule_id] = at
-                else:
-                    in_force.pop(rule_id, None)
-                changed.add(rule_id)
-            if len(reading_rows):
-                spans += [(rule_id, *in_force[rule_id], start, _LATEST)
-                          for rule_id, start in opened.items()]
-                if spans:
-                    frame = pd.DataFrame(spans, columns=["rule_id", "valid_from", "change_seq",
-                                                         "rule", "span_from", "span_to"])
-                    frame.insert(0, "reading", None)
-                    frame.insert(0, "ts", None)
-                    frame.insert(0, "seq", None)
-                    frame.insert(0, "device_key", device_key)
-                    frame.insert(0, "row_type", SPAN_ROW)
-                    out.append(frame)
-            for rule_id in changed:
-                if rule_id in in_force:
-                    self.versions.updateValue((rule_id,), in_force[rule_id])
-                elif self.versions.containsKey((rule_id,)):
-                    self.versions.removeKey((rule_id,))
-        if out:
-            yield pd.concat(out, ignore_index=True)[_SEGMENT_COLUMNS]
+
+        in_force = {rule_id: (int(v[0]), int(v[1]), v[2])
+                    for (rule_id,), v in self.versions.iterator()}
+        opened = {rule_id: _EARLIEST for rule_id in in_force}
+        spans, changed = [], set()
+        rule_ids, enabled, rules = (batch["rule_id"].to_numpy(), batch["enabled"].to_numpy(),
+                                    batch["rule"].to_numpy())
+        for i in op_rows:
+            rule_id, at = rule_ids[i], int(ts[i])
+            if rule_id in opened:
+                if at > opened[rule_id]:
+                    spans.append((rule_id, *in_force[rule_id], opened[rule_id], at))
+                del opened[rule_id]
+            if kind[i] == SET and bool(enabled[i]):
+                in_force[rule_id] = (at, int(seq[i]), rules[i])
+                opened[rule_id] = at
+            else:
+                in_force.pop(rule_id, None)
+            changed.add(rule_id)
+        for rule_id in changed:
+            if rule_id in in_force:
+                self.versions.updateValue((rule_id,), in_force[rule_id])
+            elif self.versions.containsKey((rule_id,)):
+                self.versions.removeKey((rule_id,))
+        if not len(reading_rows):
+            return
+        spans += [(rule_id, *in_force[rule_id], start, _LATEST)
+                  for rule_id, start in opened.items()]
+        n, m = len(reading_rows), len(spans)
+        span_cols = list(zip(*spans)) if spans else [()] * 6
+        none_n, none_m = [None] * n, [None] * m
+        yield pd.DataFrame({
+            "row_type": np.r_[np.full(n, READING_ROW), np.full(m, SPAN_ROW)].astype(np.int32),
+            "device_key": [device_key] * (n + m),
+            "seq": pd.array([*seq[reading_rows].tolist(), *none_m], dtype="Int64"),
+            "ts": pd.array([*ts[reading_rows].tolist(), *none_m], dtype="Int64"),
+            "reading": [*batch["reading"].to_numpy()[reading_rows].tolist(), *none_m],
+            "rule_id": [*none_n, *span_cols[0]],
+            "valid_from": pd.array([*none_n, *span_cols[1]], dtype="Int64"),
+            "change_seq": pd.array([*none_n, *span_cols[2]], dtype="Int64"),
+            "rule": [*none_n, *span_cols[3]],
+            "span_from": pd.array([*none_n, *span_cols[4]], dtype="Int64"),
+            "span_to": pd.array([*none_n, *span_cols[5]], dtype="Int64"),
+        })
 
     def close(self) -> None:
         pass
