@@ -129,3 +129,58 @@ def test_replace_scope_pairs_match_state_machine(spark, history):
     changes, readings = history
     assert spark_pairs(spark, changes, readings, scope="replace") == \
         model_pairs(changes, readings, scope="replace")
+
+
+# --- changelog operators against the same state machine -----------------------------
+
+def model_audit(changes):
+    """(seq, device, action) effects of applying the changes in (record_ts, seq) order."""
+    unique = sorted({c["seq"]: c for c in changes}.values(), key=lambda c: (c["record_ts"], c["seq"]))
+    state, effects, listed_since_delete = {}, set(), {}
+    deletes = set()
+    for c in unique:
+        r = c["rule_id"]
+        if c["is_tombstone"]:
+            effects.add((c["seq"], None, "tombstone"))
+            for (d, rr) in [k for k in state if k[1] == r]:
+                effects.add((c["seq"], d, "removed"))
+                del state[(d, rr)]
+            for d in listed_since_delete.pop(r, set()):
+                deletes.add((c["seq"], d, r))
+            continue
+        for d in dict.fromkeys(x for x in (c["device_ids"] or []) if x is not None):
+            listed_since_delete.setdefault(r, set()).add(d)
+            if (d, r) in state:
+                effects.add((c["seq"], d, "removed"))
+                del state[(d, r)]
+            if c["is_enabled"] is not False:
+                effects.add((c["seq"], d, "added"))
+                state[(d, r)] = c["seq"]
+    return effects, deletes
+
+
+def model_upsert(changes):
+    best = {}
+    for c in {c["seq"]: c for c in changes}.values():
+        if c["is_tombstone"]:
+            continue
+        for d in set(x for x in (c["device_ids"] or []) if x is not None):
+            key = (d, c["rule_id"])
+            if key not in best or (c["record_ts"], c["seq"]) > best[key]:
+                best[key] = (c["record_ts"], c["seq"])
+    return {(d, r, s) for (d, r), (_, s) in best.items()}
+
+
+@SETTINGS
+@given(histories())
+def test_changelog_operators_match_state_machine(spark, history):
+    from vigil.operators import changelog as C
+    changes, _ = history
+    df = rules_df(spark, changes)
+    effects, deletes = model_audit(changes)
+    got = {(r.seq, r.device_key, r.action) for r in C.rule_change_audit(df).collect()}
+    assert got == effects
+    got = {(r.tomb_seq, r.device_key, r.rule_id) for r in C.rule_delete(df).collect()}
+    assert got == deletes
+    got = {(r.device_key, r.rule_id, r.seq) for r in C.rule_upsert(df).collect()}
+    assert got == model_upsert(changes)
