@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from vigil.llm.storage import settled
 
 SHORTEST = 20
+BROADCAST_LINES = 1_000_000  # ids of 8 bytes; more are joined by a shuffle
 
 
 def segment(size: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -60,18 +61,24 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
              .where(F.length("line") >= shortest)
              .withColumn("id", F.xxhash64("line")).withColumn("check", F.xxhash64(F.lit(1), "line")))
     place = F.struct("doc_id", "line_no")
-    distinct = lines.groupBy("id", "check").agg(F.min(F.struct(place.alias("first"), "line")).alias("m")).select(
-        "id", "check", "m.first", "m.line")
+    # the keys of a line are shorter than most lines, so they move instead of the text
     index, probes = segment_keys(F.col("line"), edits)
-    indexed = distinct.select(F.explode(index).alias("key"), F.col("id").alias("other"))
-    probing = distinct.select("id", F.explode(probes).alias("p")).select("id", "p.*")
+    distinct = lines.select("id", "check", index.alias("index"), probes.alias("probes")).groupBy("id", "check").agg(
+        F.first("index").alias("index"), F.first("probes").alias("probes"))
+    indexed = distinct.select(F.explode("index").alias("key"), F.col("id").alias("other"))
+    probing = distinct.select("id", F.explode("probes").alias("p")).select("id", "p.*")
     # lines of one length would meet twice
     met = probing.join(indexed, "key").where((F.col("shorter") > 0) & (F.col("id") != F.col("other"))
                                             | (F.col("id") > F.col("other")))
     pairs = settled(met.select("id", "other").distinct(), "line-pairs")
-    left = distinct.select("id", F.col("check").alias("a_check"), F.col("first").alias("a_first"), F.col("line").alias("a"))
-    right = distinct.select(F.col("id").alias("other"), F.col("check").alias("b_check"), F.col("first").alias("b_first"),
-                            F.col("line").alias("b"))
+
+    involved = settled(pairs.select("id").union(pairs.select("other")).distinct(), "paired-lines")
+    few = involved.count() <= BROADCAST_LINES
+    texts = lines.join(F.broadcast(involved) if few else involved, "id", "left_semi").groupBy("id", "check").agg(
+        F.min(F.struct(place.alias("first"), "line")).alias("m")).select("id", "check", "m.first", "m.line")
+    texts = settled(texts, "paired-texts")
+    left = texts.toDF("id", "a_check", "a_first", "a")
+    right = texts.toDF("other", "b_check", "b_first", "b")
     matching = pairs.join(left, "id").join(right, "other").where(F.levenshtein("a", "b", edits) >= 0)
     later = F.col("a_first") > F.col("b_first")
     near = settled(matching.select(F.when(later, F.col("id")).otherwise(F.col("other")).alias("id"),
