@@ -189,7 +189,7 @@ def encoding_digests(docs: DataFrame, tokenizer_path: str | None = None, doc_id:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): what a comparison of two encoders
     needs, hashed where the ids are made instead of moving several times the input."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pd.Series) -> pd.DataFrame:

@@ -29,7 +29,7 @@ def tile_pairs(rows: DataFrame, reach: int = 0, tile_rows: int = 2048) -> DataFr
         .withColumn("before", F.sum("n").over(
             in_key.orderBy("level").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"))
         .where(F.col("total") > tile_rows).drop("total"), "tile-spans")
-    tile = lambda nth: F.floor(nth / tile_rows).cast("int")
+    tile = lambda nth: F.floor(nth / tile_rows).cast("int")
     tiles = (spans.select("key", "level", F.explode(F.sequence(
                 tile(F.col("before")), tile(F.col("before") + F.col("n") - 1))).alias("tile"))
              .groupBy("key", "tile").agg(F.min("level").alias("low"), F.max("level").alias("high")))
@@ -90,7 +90,7 @@ def components(links: DataFrame) -> DataFrame:
     labels, step = None, 0
     while not edges.isEmpty():
         step += 1
-        order = lambda node: F.xxhash64(F.lit(step), node)  # noqa: B023, E731
+        order = lambda node: F.xxhash64(F.lit(step), node)
         both = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "other")
         moves = settled(
             both.groupBy("node").agg(F.min_by("other", order(F.col("other"))).alias("first"))

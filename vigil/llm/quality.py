@@ -89,7 +89,7 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 "base_failed"), "text-measures")
     sketches = measured.where("NOT base_failed").groupBy("lang", "source").agg(*[
         F.kll_sketch_agg_double(rate).alias(name) for name, (rate, _) in RATES.items()])
-    quartile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
+    quartile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
     limits = sketches
     for name, (_, least) in RATES.items():
         reach = QUARTILE_DISTANCES * F.greatest(quartile(name, 0.75) - quartile(name, 0.25), F.lit(least))

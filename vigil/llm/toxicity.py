@@ -111,7 +111,7 @@ def measures(signs: np.ndarray) -> tuple[float, ...]:
         at, upto = np.flatnonzero(listed), np.r_[0, np.cumsum(second)]
         worst = int((np.searchsorted(at, at + PASSAGE) - np.arange(hits)).max())
         near = int((upto[np.minimum(at + NEAR + 1, size)] > upto[np.maximum(at - NEAR, 0)]).sum())
-    rate = lambda flag: float((signs & flag > 0).mean())
+    rate = lambda flag: float((signs & flag > 0).mean())
     return (float(np.log1p(size)), float(np.log1p(hits)), hits / size, worst / min(size, PASSAGE), float(second.mean()),
             near / size, rate(CAPITALS), rate(OBFUSCATED), rate(PUNCTUATED))
 
@@ -153,7 +153,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, trees: int = 20, depth:
         scored = features.select("doc_id", F.lit(float(share)).alias("score"))
     else:
         model = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, seed=1).fit(fitted)
-        raw = lambda rows: model.transform(rows).withColumn(
+        raw = lambda rows: model.transform(rows).withColumn(
             "raw", vector_to_array("rawPrediction")[1])
         calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(
             raw(held).select("raw", "toxic"))

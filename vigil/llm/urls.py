@@ -72,7 +72,7 @@ def sequence_scores(sequences: DataFrame) -> DataFrame:
             shorter = grams.withColumns({"p_allow": F.lit(1 / 256), "p_block": F.lit(1 / 256)})
         else:
             shorter = grams.withColumn("shorter", F.right("gram", F.lit(size - 1))).join(scores, "shorter")
-        smoothed = lambda c: (F.col(c) + BACKOFF * F.col(f"p_{c}")) / (F.col(f"all_{c}") + BACKOFF)
+        smoothed = lambda c: (F.col(c) + BACKOFF * F.col(f"p_{c}")) / (F.col(f"all_{c}") + BACKOFF)
         scores = settled(shorter.select(F.col("gram").alias("shorter"), smoothed(ALLOW).alias("p_allow"),
                                         smoothed(BLOCK).alias("p_block")), "url-model")
     return scores.select(F.col("shorter").alias("gram"), F.log(F.col("p_allow") / F.col("p_block")).alias("score"))
