@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from conftest import at, reading, readings_df, rule, rules_df
+from rows import at, reading, readings_df, rule, rules_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import at, naive, reading, readings_df, rule, rules_df
+from rows import at, naive, reading, readings_df, rule, rules_df
 
 from vigil.functions.checks import CheckOptions
 from vigil.operators.bindings import binding_versions, rules_per_device

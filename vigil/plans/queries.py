@@ -21,9 +21,9 @@ from vigil.session import run_dir
 from vigil.sources import tables as T
 
 # Parameters of the point-in-time and range jobs.
-IN_FORCE_AT = "2026-03-20 12:00:00"
-RANGE_START, RANGE_END = "2026-03-10 00:00:00", "2026-03-17 00:00:00"
-INCREMENTAL_CUT = "2026-03-16 00:00:00"
+IN_FORCE_AT = "2026-03-20 12:00:00+00:00"
+RANGE_START, RANGE_END = "2026-03-10 00:00:00+00:00", "2026-03-17 00:00:00+00:00"
+INCREMENTAL_CUT = "2026-03-16 00:00:00+00:00"
 
 
 def _versions(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -46,6 +46,35 @@ def _readings_of_type(spark, tables_dir, device_type: str) -> DataFrame:
     return T.readings(spark, tables_dir).where(F.col("device_type") == device_type)
 
 
+def alerts_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per UTC day, rule and severity, to size downstream paging."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("timestamp") / 86_400).cast("int"))
+    return (replay_alerts(spark, tables_dir).groupBy(day.alias("day"), "rule_id", "severity")
+            .agg(F.count(F.lit(1)).alias("alerts")))
+
+
+def monitoring_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device its readings, active rules and those of them that can check it.
+
+    Shows rules on devices that never report, and reporting devices no rule can check."""
+    seen = (T.readings(spark, tables_dir).where("device_key IS NOT NULL")
+            .select("device_key", "device_type", "record_ts", "seq").distinct()
+            .groupBy("device_key").agg(F.count(F.lit(1)).alias("readings"),
+                                       F.max(F.struct("record_ts", "seq", "device_type")).alias("last")))
+    rules = active_rule_bindings(spark, tables_dir).where("device_key IS NOT NULL").groupBy(
+        "device_key", "metric_name").agg(F.count(F.lit(1)).alias("rules"))
+    checks = spark.createDataFrame([(t, m) for t, m, _ in BUILTIN.pairs()],
+                                   "device_type string, metric_name string").withColumn("checkable", F.lit(True))
+    rated = (rules.join(seen.select("device_key", F.col("last.device_type").alias("device_type")), "device_key", "left")
+             .join(checks, ["device_type", "metric_name"], "left").groupBy("device_key")
+             .agg(F.sum("rules").alias("active_rules"),
+                  F.sum(F.when(F.col("checkable"), F.col("rules"))).alias("checkable_rules")))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return seen.join(rated, "device_key", "full").select(
+        "device_key", F.col("last.device_type").alias("device_type"), zero("readings"),
+        F.col("last.record_ts").alias("last_reading_at"), zero("active_rules"), zero("checkable_rules"))
+
+
 # --- rule changelog -------------------------------------------------------------------
 
 def tombstone_markers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import schemas as S
@@ -63,17 +64,22 @@ def run_records_job(spark: SparkSession, telemetry_records: DataFrame, rule_reco
     changes = D.as_rule_changes(D.decoded_rules(rule_frame))
     versions = binding_versions(changes, options.order, options.scope, log_key=None)
 
-    pair_counts = Observation("pairs")
-    evaluated = R.evaluate(readings, versions=versions, options=options).observe(
-        pair_counts, F.count(F.lit(1)).alias("pairs"),
-        *[F.sum(F.when(F.col("outcome") == o, 1).otherwise(0)).alias(f"outcome_{o}")
-          for o in S.OUTCOMES])
-    alerts_path, errors_path = R.run_replay(evaluated, out_dir, options.checks, READING_KEY)
+    # all pairs, in the columns that alerts, errors and counts need, from one join
+    evaluated = R.evaluate(readings, versions=versions, options=options).select(
+        *R.finding_columns(READING_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        alerts_path, errors_path = R.write_findings(evaluated, out_dir, options.checks, READING_KEY)
+        outcomes = {r["outcome"]: r["count"] for r in evaluated.groupBy("outcome").count().collect()}
+        matched = evaluated.select(*READING_KEY).distinct().count()
+    finally:
+        evaluated.unpersist()
 
     sink_dir = f"{out_dir}/sink"
     sinks.write_alert_batch(spark.read.parquet(alerts_path), sink_dir, "0")
 
-    counts = {k: int(v or 0) for k, v in pair_counts.get.items()}
+    counts = {f"outcome_{o}": outcomes.get(o, 0) for o in S.OUTCOMES}
+    counts["pairs"] = sum(outcomes.values())
+    counts["readings_matched"] = matched
     tel_stats = telemetry_records.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).alias("null_values"),
@@ -93,8 +99,6 @@ def run_records_job(spark: SparkSession, telemetry_records: DataFrame, rule_reco
     by_topic = {r["topic"]: r["count"] for r in reject_stats}
     counts["telemetry_rejects"] = int(by_topic.get(D.TELEMETRY_TOPIC, 0))
     counts["rule_rejects"] = int(by_topic.get(D.RULES_TOPIC, 0))
-    matched = R.evaluate(readings, versions=versions, options=options)
-    counts["readings_matched"] = int(matched.select(*READING_KEY).distinct().count())
     spark.createDataFrame(sorted(counts.items()), "name string, count bigint") \
         .write.parquet(f"{out_dir}/counts")
     return RecordsRun(out_dir, alerts_path, errors_path, rejects_path, sink_dir, counts)
@@ -142,10 +146,10 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of the replay written as keyed records into a sink folder for this input.
 
-    The folder is named after the input folder, so a rerun finds its batch committed
-    and writes nothing twice."""
+    The folder is named after the input folder and holds one batch, which each run
+    replaces: alerts of rows added since are there, and none is there twice."""
     name = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     sink_dir = f"{work_dir(spark)}/alert_sink/{name}"
     alerts = R.alert_rows(evaluated_replay(spark, tables_dir))
-    sinks.write_alert_batch(alerts, sink_dir, "replay")
+    sinks.write_alert_batch(alerts, sink_dir, "replay", replace=True)
     return sinks.read_alert_records(spark, sink_dir)

@@ -24,12 +24,10 @@ from vigil.operators.bindings import active_bindings, binding_versions
 @dataclass(frozen=True)
 class ReplayOptions:
     """order: "event" applies rule changes in (record_ts, seq) order, "log" in seq
-    order as the live service does. scope: "listed" or "replace" (see bindings).
-    on_error: "quarantine" reports unevaluable pairs, "fail" stops at the first."""
+    order as the live service does. scope: "listed" or "replace" (see bindings)."""
     order: str = "event"
     scope: str = "listed"
     checks: CheckOptions = field(default_factory=CheckOptions)
-    on_error: str = "quarantine"
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 
 
@@ -59,12 +57,14 @@ def alert_rows(evaluated: DataFrame, checks: CheckOptions = CheckOptions(),
     Ids hash the reading's key and the rule id, so reruns give the same ids; the
     processing clock gives random ids and the run's wall-clock time instead.
     Copies of a redelivered reading give identical rows: ``distinct`` over the
-    short source columns folds them (a hash aggregate, partial before the
-    shuffle), and the id and message are built once per alert afterwards."""
+    short source columns folds them, and the id and message are built once per
+    alert afterwards. Only alerts are shuffled, by reading, which leaves Spark
+    free to split the join below where one device has much of the data."""
     unique = (evaluated.where(F.col("outcome") == S.ALERT)
               .select(*reading_key, "device_key", "device_id", "rule_id", "severity",
                       "record_ts", "metric_name", "threshold_type", "threshold_value",
                       "checked_value")
+              .repartition(*reading_key)
               .distinct())
     if checks.clock == "processing":
         alert_id, timestamp = random_id(), evaluation_time(checks)
@@ -139,11 +139,23 @@ def run_replay(evaluated: DataFrame, out_dir: str, checks: CheckOptions = CheckO
     lineage if an executor is lost) so the join runs once for both tables."""
     findings = evaluated.where(F.col("outcome") != S.QUIET).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        alerts_path, errors_path = f"{out_dir}/alerts", f"{out_dir}/errors"
-        alert_rows(findings, checks, reading_key).write.parquet(alerts_path)
-        error_rows(findings, reading_key).write.parquet(errors_path)
+        return write_findings(findings, out_dir, checks, reading_key)
     finally:
         findings.unpersist()
+
+
+def finding_columns(reading_key: tuple[str, ...] = ("seq",)) -> list[str]:
+    """The columns of evaluated pairs that alerts and error pairs are made of."""
+    return [*reading_key, "device_key", "device_id", "device_type", "rule_id", "change_seq", "severity",
+            "record_ts", "metric_name", "threshold_type", "threshold_value", "checked_value", "outcome"]
+
+
+def write_findings(findings: DataFrame, out_dir: str, checks: CheckOptions = CheckOptions(),
+                   reading_key: tuple[str, ...] = ("seq",)) -> tuple[str, str]:
+    """Write the alerts and the error pairs among ``findings``; returns both paths."""
+    alerts_path, errors_path = f"{out_dir}/alerts", f"{out_dir}/errors"
+    alert_rows(findings, checks, reading_key).write.parquet(alerts_path)
+    error_rows(findings, reading_key).write.parquet(errors_path)
     return alerts_path, errors_path
 
 

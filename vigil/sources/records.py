@@ -92,10 +92,32 @@ def _frame() -> tuple[Column, Column, Column]:
 
 
 def _object_text(body: Column) -> tuple[Column, Column]:
-    """(text, is-well-formed-object-text): valid UTF-8 whose trimmed form is {...}."""
+    """(text, parsed): valid UTF-8 text, and the same as a variant in a one-element array.
+
+    In the array, anything after the object is an error or a second element. NaN and
+    Infinity, which strict JSON lacks, stand as numbers there."""
     text = F.when(F.is_valid_utf8(body), body.cast("string"))
-    trimmed = F.trim(text)
-    return text, F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    strict = F.regexp_replace(text, r"(:\s*)[-+]?(?:NaN|INF|Infinity)(?=\s*[,}])", "$10.5")
+    return text, F.try_parse_json(F.concat(F.lit("["), strict, F.lit("]")))
+
+
+def _kind(parsed: Column, path: str) -> Column:
+    """The JSON type at ``path``: STRING, BIGINT, DOUBLE, ..., VOID for null; null if absent."""
+    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+
+# What a value of each Spark type looks like in JSON; null is always allowed.
+_JSON_KINDS = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "float": r"BIGINT|DOUBLE|FLOAT|DECIMAL\(.*\)",
+               "boolean": "BOOLEAN", "array<string>": "ARRAY<(STRING|VOID)>"}
+
+
+def _well_typed(parsed: Column, fields: dict[str, T.DataType]) -> Column:
+    """Whether the text is exactly one object whose ``fields`` are absent or of their type."""
+    ok = F.coalesce(_kind(parsed, "$[0]").startswith("OBJECT"), F.lit(False)) & _kind(parsed, "$[1]").isNull()
+    for name, dtype in fields.items():
+        kind = _kind(parsed, f"$[0].{name}")
+        ok = ok & F.coalesce(kind.rlike(f"^(VOID|{_JSON_KINDS[dtype.simpleString()]})$"), F.lit(True))
+    return ok
 
 
 def _key_text() -> Column:
@@ -105,11 +127,11 @@ def _key_text() -> Column:
 def decode_telemetry_frame(records: DataFrame) -> DataFrame:
     """Every telemetry record with ``reason`` (null when it decodes) and typed columns."""
     frame_reason, schema_id, body = _frame()
-    text, is_object = _object_text(body)
+    text, json = _object_text(body)
     staged = records.select(
         "key", "value", "topic", "partition", "offset", "timestamp",
         frame_reason.alias("_frame_reason"), schema_id.alias("_schema_id"),
-        text.alias("_text"), is_object.alias("_is_object"))
+        text.alias("_text"), json.alias("_json"))
     parsed = {
         device_type: F.when(F.col("_schema_id") == sid,
                             F.from_json("_text", _payload_schema(TELEMETRY_FIELDS[device_type]),
@@ -131,10 +153,14 @@ def decode_telemetry_frame(records: DataFrame) -> DataFrame:
     device_id = F.coalesce(*[struct["deviceId"] for struct in structs])
     device_type = F.coalesce(*[F.when(F.col("_schema_id") == sid, F.lit(t))
                                for sid, t in TELEMETRY_SCHEMA_IDS.items()])
+    well_typed = F.coalesce(*[
+        F.when(F.col("_schema_id") == sid, _well_typed(F.col("_json"), {
+            "deviceId": _S, **{name: dtype for name, (_, dtype) in TELEMETRY_FIELDS[t].items()}}))
+        for sid, t in TELEMETRY_SCHEMA_IDS.items()])
     reason = (F.when(F.col("value").isNull(), F.lit(None))
               .when(F.col("_frame_reason").isNotNull(), F.col("_frame_reason"))
               .when(device_type.isNull(), "unknown_schema")
-              .when(~F.col("_is_object") | ~parsed_any | corrupt.isNotNull(),
+              .when(~well_typed | ~parsed_any | corrupt.isNotNull(),
                     "bad_payload"))
     return staged.select(
         "key", "value", "topic", "partition", "offset", "timestamp",
@@ -159,14 +185,14 @@ def decode_rule_frame(records: DataFrame) -> DataFrame:
     """Every rule record with ``reason`` (null when it decodes or is a delete) and the
     typed change: defaults for missing fields, deletes from null values."""
     frame_reason, schema_id, body = _frame()
-    text, is_object = _object_text(body)
+    text, json = _object_text(body)
     p = F.from_json(F.when(schema_id == RULE_SCHEMA_ID, text), RULE_PAYLOAD, _JSON_OPTIONS)
     staged = records.select("key", "value", "topic", "partition", "offset", "timestamp",
                             frame_reason.alias("_frame_reason"), schema_id.alias("_schema_id"),
-                            text.alias("_text"), is_object.alias("_is_object"), p.alias("p"))
-    rule_id_is_text = F.coalesce(F.col("_text").rlike(r'"ruleId"\s*:\s*"'), F.lit(False))
-    valid = (F.col("_is_object") & F.col("p").isNotNull() & F.col("p._corrupt").isNull()
-             & F.col("p.ruleId").isNotNull() & rule_id_is_text
+                            json.alias("_json"), p.alias("p"))
+    fields = {f.name: f.dataType for f in RULE_PAYLOAD.fields if f.name != "_corrupt"}
+    valid = (_well_typed(F.col("_json"), fields) & F.col("p").isNotNull() & F.col("p._corrupt").isNull()
+             & F.col("p.ruleId").isNotNull()
              & _enum_ok(F.col("p.metricName"), S.METRIC_NAMES)
              & _enum_ok(F.col("p.thresholdType"), S.THRESHOLD_TYPES)
              & _enum_ok(F.col("p.severity"), S.SEVERITIES))

@@ -164,7 +164,7 @@ class DeviceRules(StatefulProcessor):
         kind = batch["kind"].to_numpy()
         ts = batch["ts"].to_numpy()
         seq = batch["seq"].to_numpy()
-        order = np.lexsort((seq, kind, ts))
+        order = np.lexsort((seq, kind == READING, ts))  # at one time, rule ops come first
         is_reading = kind[order] == READING
         reading_rows = order[is_reading]
         op_rows = order[~is_reading]
