@@ -4,7 +4,8 @@ Two lines match if at most ``edits`` characters are inserted, deleted or replace
 is cut into one segment more than that, so at least one segment survives in any match.
 Segments are indexed with their line's length and number; a line probes the index with
 the few substrings that an allowed shift can bring in line with a segment. Pairs that meet
-are verified by banded edit distance.
+and agree in their letter counts, as far as the edits allow, are verified by Spark's banded
+edit distance.
 
 Lines come in order of their document's id and their place in it. A line goes if an equal
 or matching line comes before it. Lines under ``shortest`` characters always stay: few
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from vigil.llm.storage import settled
 
 SHORTEST = 20
+LETTERS = "eaintrosludh"  # the commonest of Latin scripts
 BROADCAST_LINES = 1_000_000  # ids of 8 bytes; more are joined by a shuffle
 
 
@@ -54,6 +56,21 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*index), F.array(*probes)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of LETTERS occurs, modulo 32, five bits each."""
+    counts = [F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
+    packed = F.lit(0).cast("long")
+    for place, count in enumerate(counts):
+        packed = packed.bitwiseOR(F.shiftleft((count % 32).cast("long"), 5 * place))
+    return packed
+
+
+def letters_apart(a: str, b: str) -> Column:
+    """A lower bound on the difference of two lines' letter counts."""
+    count = lambda packed, place: F.shiftright(packed, 5 * place).bitwiseAND(F.lit(31))
+    return sum((F.abs((count(a, i) - count(b, i) + 48) % 32 - 16) for i in range(len(LETTERS))), F.lit(0))
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """(doc_id, line_no): the lines to remove, counted from 0."""
@@ -63,13 +80,16 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
     place = F.struct("doc_id", "line_no")
     # the keys of a line are shorter than most lines, so they move instead of the text
     index, probes = segment_keys(F.col("line"), edits)
-    distinct = lines.select("id", "check", index.alias("index"), probes.alias("probes")).groupBy("id", "check").agg(
-        F.first("index").alias("index"), F.first("probes").alias("probes"))
-    indexed = distinct.select(F.explode("index").alias("key"), F.col("id").alias("other"))
-    probing = distinct.select("id", F.explode("probes").alias("p")).select("id", "p.*")
-    # lines of one length would meet twice
-    met = probing.join(indexed, "key").where((F.col("shorter") > 0) & (F.col("id") != F.col("other"))
-                                            | (F.col("id") > F.col("other")))
+    distinct = lines.select("id", "check", letter_counts(F.col("line")).alias("letters"), index.alias("index"),
+                            probes.alias("probes")).groupBy("id", "check").agg(
+        *[F.first(name).alias(name) for name in ("letters", "index", "probes")])
+    indexed = distinct.select(F.explode("index").alias("key"), F.col("id").alias("other"),
+                              F.col("letters").alias("other_letters"))
+    probing = distinct.select("id", "letters", F.explode("probes").alias("p")).select("id", "letters", "p.*")
+    # lines of one length would meet twice; an edit changes two letter counts by one at most
+    met = probing.join(indexed, "key").where(
+        ((F.col("shorter") > 0) & (F.col("id") != F.col("other")) | (F.col("id") > F.col("other")))
+        & (letters_apart("letters", "other_letters") <= 2 * edits))
     pairs = settled(met.select("id", "other").distinct(), "line-pairs")
 
     involved = settled(pairs.select("id").union(pairs.select("other")).distinct(), "paired-lines")
