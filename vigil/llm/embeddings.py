@@ -28,7 +28,7 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pivot_links(vectors: DataFrame, cosine: float = 0.95, pivots: int = 256, nearest: int = 8,
+def pivot_links(vectors: DataFrame, cosine: float = 0.95, pivots: int = 256, nearest: int = 10,
                 shared: int = 2) -> DataFrame:
     """(item, n_links, other): links found for distinct ``vectors`` (item, vector, copies).
 

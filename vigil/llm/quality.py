@@ -27,10 +27,10 @@ QUARTILE_DISTANCES = 3.0
 # Rates that have a usual range, with the least quartile distance to assume: where nearly
 # all texts agree, a text that differs a little isn't an outlier.
 RATES = {
-    "symbol_rate": (F.col("n_symbols") / F.col("word_chars"), 0.02),
-    "line_rate": (F.col("n_dup_lines") / F.col("n_words"), 0.02),
-    "repeat_rate": (F.col("n_repeat_words") / F.col("n_words"), 0.05),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 1.0),
+    "symbol_rate": ("n_symbols / word_chars", 0.02),
+    "line_rate": ("n_dup_lines / n_words", 0.02),
+    "repeat_rate": ("n_repeat_words / n_words", 0.05),
+    "word_length": ("word_chars / n_words", 1.0),
 }
 
 
@@ -88,7 +88,7 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "base_failed"), "text-measures")
     sketches = measured.where("NOT base_failed").groupBy("lang", "source").agg(*[
-        F.kll_sketch_agg_double(rate).alias(name) for name, (rate, _) in RATES.items()])
+        F.kll_sketch_agg_double(F.expr(rate)).alias(name) for name, (rate, _) in RATES.items()])
     quartile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
     limits = sketches
     for name, (_, least) in RATES.items():
@@ -97,7 +97,7 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                                                   (quartile(name, 0.75) + reach).alias("high")))
     usual = F.lit(True)
     for name, (rate, _) in RATES.items():
-        usual = usual & rate.between(F.col(f"{name}.low"), F.col(f"{name}.high"))
+        usual = usual & F.expr(rate).between(F.col(f"{name}.low"), F.col(f"{name}.high"))
     return measured.join(limits, ["lang", "source"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.when(F.col("base_failed"), F.lit(False)).otherwise(usual).alias("kept"))
