@@ -35,21 +35,24 @@ class WordCounts(WordMemory):
 
     def __init__(self, pieces: dict[str, float], byte_score: float):
         super().__init__()
-        self.pieces, self.byte_score = pieces, byte_score
-        self.longest = max(map(len, pieces), default=1)
+        # endings of pieces that are no pieces themselves can't score, but a longer one may
+        self.endings = {piece[at:]: -math.inf for piece in pieces for at in range(1, len(piece))} | pieces
+        self.byte_score = byte_score
 
     def compute(self, words: list[str]) -> Iterator[tuple[str, int]]:
         """Insert ``words``; one forward step for each node of their trie."""
-        path, scores, counts = "", [0.0], [0]
+        path, scores, counts, endings = "", [0.0], [0], self.endings
         for word in sorted([WORD_START + w for w in words]):
             shared = next((i for i, (a, b) in enumerate(zip(path, word)) if a != b), min(len(path), len(word)))
             del scores[shared + 1:], counts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 size = len(word[end - 1].encode())
                 best, tokens = scores[end - 1] + size * self.byte_score, counts[end - 1] + size
-                for start in range(max(0, end - self.longest), end):
-                    score = self.pieces.get(word[start:end])
-                    if score is not None and scores[start] + score > best:
+                for start in range(end - 1, -1, -1):
+                    score = endings.get(word[start:end])
+                    if score is None:
+                        break
+                    if scores[start] + score > best:
                         best, tokens = scores[start] + score, counts[start] + 1
                 scores.append(best)
                 counts.append(tokens)
