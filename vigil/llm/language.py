@@ -13,30 +13,39 @@ text and the language are ignored.
 
 from __future__ import annotations
 
-import regex
+import re
+
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
+NO_LETTERS = re.compile(r"[\W\d_]+")
 SAMPLED_TEXTS, SAMPLED_CHARACTERS = 120, 1500
 BLOCK_BYTES = 8192
 LEVEL = 3
 
 
-def language_samples(labelled: DataFrame) -> dict[str, bytes]:
-    """At most 120 texts for each language, and at most 1,500 characters of each.
+def letters(text: str) -> bytes:
+    """The words of a text: tables, lists and symbols look alike in all languages."""
+    return NO_LETTERS.sub(" ", text.lower()).encode() + b" "
+
+
+def language_samples(labelled: DataFrame, texts: int = SAMPLED_TEXTS,
+                     characters: int = SAMPLED_CHARACTERS) -> dict[str, bytes]:
+    """At most ``texts`` texts for each language, and at most ``characters`` of each.
 
     Spark keeps the first rows of each language per task before it shuffles them."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = (labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-            .select("lang", "doc_id", F.substring("text", 1, SAMPLED_CHARACTERS).alias("text"))
-            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLED_TEXTS))
+            .select("lang", "doc_id", F.substring("text", 1, characters).alias("text"))
+            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts))
     samples: dict[str, bytes] = {}
     for row in rows.orderBy("lang", "nth").collect():
-        samples[row["lang"]] = samples.get(row["lang"], b"") + row["text"].lower().encode() + b"\n"
+        samples[row["lang"]] = samples.get(row["lang"], b"") + letters(row["text"])
     return samples
 
 
@@ -55,7 +64,7 @@ class Compressors:
         """The language that compresses ``text`` best, and by which share it beats the next."""
         if not text or not self.by_language or not LETTER.search(text):
             return UNDETERMINED, 0.0
-        data = text.lower().encode()
+        data = letters(text)
         blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
         sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.by_language.items())
         if len(sizes) == 1:
@@ -64,12 +73,14 @@ class Compressors:
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, narrow: float = 0.003, doc_id: str = "doc_id",
-                       text: str = "text") -> DataFrame:
+                       text: str = "text", sampled_texts: int = SAMPLED_TEXTS,
+                       sampled_characters: int = SAMPLED_CHARACTERS) -> DataFrame:
     """(doc_id, lang_pred, score, rejected); ``labelled`` has doc_id, text and lang.
 
     ``score`` is the share by which the best language beats the next one, and margins
-    under ``narrow`` are rejected."""
-    samples = language_samples(labelled)
+    under ``narrow`` are rejected. The dictionaries learn from ``sampled_texts`` texts of a
+    language at most, and from the first ``sampled_characters`` of each."""
+    samples = language_samples(labelled, sampled_texts, sampled_characters)
     made: list[Compressors] = []
 
     @F.pandas_udf("lang_pred string, score double")
