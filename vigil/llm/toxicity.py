@@ -58,15 +58,18 @@ def terms(word: str) -> Iterator[str]:
 
 def lexicon(labelled: DataFrame, ratio: float = 20.0, least: int = 4) -> frozenset[str]:
     """Terms at least ``ratio`` times as common in toxic texts as in others, from
-    ``labelled`` (text, toxic). At most 20,000 terms are looked at, the commonest first."""
+    ``labelled`` (text, toxic). At most 20,000 terms are looked at, the commonest first.
+
+    A text counts a term once for each distinct word that has it, so that a beginning
+    shared by several words of a text weighs more than a chance find."""
 
     def counted(among: frozenset[str] | None):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found: Counter[str] = Counter()
                 for text in batch["text"]:
-                    own = {t for w in set((text or "").split()) for t in terms(w)}
-                    found.update(own if among is None else own & among)
+                    words = set(map(folded, (text or "").split()))
+                    found.update(t for w in words for t in terms(w) if among is None or t in among)
                 yield pd.DataFrame({"term": list(found), "n": list(found.values())})
         return run
 
@@ -80,7 +83,13 @@ def lexicon(labelled: DataFrame, ratio: float = 20.0, least: int = 4) -> frozens
     toxic = {r["term"]: r["n"] for r in common}
     other = {r["term"]: r["n"] for r in counts(labelled.where("toxic = 0"), frozenset(toxic)).collect()}
     scale = totals.get(0, 0) / max(1, totals.get(1, 0))
-    return frozenset(t for t, n in toxic.items() if n * scale >= ratio * (other.get(t, 0) + 0.5))
+    # a beginning that mostly comes from one word would only add that word's look-alikes
+    single: Counter[str] = Counter()
+    for term, n in toxic.items():
+        if term.endswith("."):
+            single.update({b: n - single[b] for b in terms(term) if n > single[b]})
+    return frozenset(t for t, n in toxic.items() if n * scale >= ratio * (other.get(t, 0) + 0.5)
+                     and (t.endswith(".") or n >= 2 * single[t]))
 
 
 class WordSigns(WordMemory):
