@@ -187,7 +187,8 @@ def _outcome(options: CheckOptions) -> Column:
 
 
 def with_outcome(pairs, options: CheckOptions = CheckOptions()):
-    """Add ``outcome`` and ``checked_value`` (the value when alert, else null).
+    """Add ``outcome``, ``checked_value`` (the value when alert, else null) and ``compared``
+    (whether the reading has a measure, and the version a threshold, to compare).
 
     Expects the reading's device_type, measure columns and record_ts, and the
     version's metric_name, threshold_type and threshold_value. Plans that join
@@ -206,5 +207,8 @@ def with_outcome(pairs, options: CheckOptions = CheckOptions()):
     value = (F.when(F.col("outcome") != S.ALERT, F.lit(None))
              .when(F.col("_kind") == "timeout", F.unix_millis("_opened").cast("float"))
              .when(F.col("_kind") == "measure", F.col("_measure")))
-    return (staged.withColumn("checked_value", value.cast("float"))
+    compared = (F.when(F.col("_kind") == "timeout", F.col("_opened").isNotNull())
+                .when(F.col("_kind") == "measure", F.col("_measure").isNotNull()).otherwise(F.lit(False))
+                & F.col("threshold_value").isNotNull())
+    return (staged.withColumn("checked_value", value.cast("float")).withColumn("compared", compared)
             .drop("_kind", "_measure", "_opened", *helpers))

@@ -25,8 +25,9 @@ DEFAULT_BUCKET_SECONDS = 86_400
 
 
 def pair_as_of(readings: DataFrame, versions: DataFrame,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Readings (with device_key and record_ts) joined to versions in force at record_ts.
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, at: str = "record_ts") -> DataFrame:
+    """Readings (with device_key and record_ts) joined to versions in force at record_ts,
+    or at another timestamp column of the readings.
 
     Readings with a null device_key match nothing and are dropped first.
     """
@@ -36,9 +37,9 @@ def pair_as_of(readings: DataFrame, versions: DataFrame,
         return F.floor(micros / width)
 
     keyed = readings.where(F.col("device_key").isNotNull())
-    span = keyed.select(F.struct(F.min("record_ts").alias("lo"),
-                                 F.max("record_ts").alias("hi"))).scalar()
-    keyed = keyed.withColumn("_bucket", bucket(F.unix_micros("record_ts")))
+    span = keyed.select(F.struct(F.min(at).alias("lo"),
+                                 F.max(at).alias("hi"))).scalar()
+    keyed = keyed.withColumn("_bucket", bucket(F.unix_micros(at)))
 
     first = F.greatest(bucket(F.unix_micros("valid_from")), bucket(F.unix_micros(span["lo"])))
     last = F.least(
@@ -49,8 +50,8 @@ def pair_as_of(readings: DataFrame, versions: DataFrame,
               .withColumn("_bucket", F.explode(F.sequence("_first", "_last")))
               .drop("_first", "_last"))
 
-    in_span = ((F.col("valid_from") <= F.col("record_ts"))
-               & (F.col("valid_to").isNull() | (F.col("record_ts") < F.col("valid_to"))))
+    in_span = ((F.col("valid_from") <= F.col(at))
+               & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))))
     return keyed.join(spread, ["device_key", "_bucket"]).where(in_span).drop("_bucket")
 
 

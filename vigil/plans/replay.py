@@ -24,11 +24,13 @@ from vigil.operators.bindings import active_bindings, binding_versions
 @dataclass(frozen=True)
 class ReplayOptions:
     """order: "event" applies rule changes in (record_ts, seq) order, "log" in seq
-    order as the live service does. scope: "listed" or "replace" (see bindings)."""
+    order as the live service does. scope: "listed" or "replace" (see bindings). at: the
+    column with the time at which a reading meets the rules."""
     order: str = "event"
     scope: str = "listed"
     checks: CheckOptions = field(default_factory=CheckOptions)
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    at: str = "record_ts"
 
 
 def evaluate(readings: DataFrame, rule_changes: DataFrame | None = None,
@@ -39,7 +41,7 @@ def evaluate(readings: DataFrame, rule_changes: DataFrame | None = None,
         versions = binding_versions(rule_changes, options.order, options.scope,
                                     log_key=rule_log_key)
     pairs = pair_as_of(prepare_readings(readings, options.checks),
-                       prepare_versions(versions, options.checks), options.bucket_seconds)
+                       prepare_versions(versions, options.checks), options.bucket_seconds, options.at)
     return with_outcome(pairs, options.checks)
 
 
