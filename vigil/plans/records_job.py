@@ -44,18 +44,20 @@ class RecordsRun:
 
 
 def evaluate_records(telemetry_records: DataFrame, rule_records: DataFrame,
-                     options: R.ReplayOptions = R.ReplayOptions()) -> DataFrame:
-    readings = D.decoded_telemetry(D.decode_telemetry_frame(telemetry_records))
-    changes = D.as_rule_changes(D.decoded_rules(D.decode_rule_frame(rule_records)))
+                     options: R.ReplayOptions = R.ReplayOptions(),
+                     payloads: D.PayloadTypes = D.BUILTIN) -> DataFrame:
+    readings = D.decoded_telemetry(D.decode_telemetry_frame(telemetry_records, payloads))
+    changes = D.as_rule_changes(D.decoded_rules(D.decode_rule_frame(rule_records, payloads)))
     versions = binding_versions(changes, options.order, options.scope, log_key=None)
     return R.evaluate(readings, versions=versions, options=options)
 
 
 def run_records_job(spark: SparkSession, telemetry_records: DataFrame, rule_records: DataFrame,
-                    out_dir: str, options: R.ReplayOptions = R.ReplayOptions()) -> RecordsRun:
+                    out_dir: str, options: R.ReplayOptions = R.ReplayOptions(),
+                    payloads: D.PayloadTypes = D.BUILTIN) -> RecordsRun:
     """Run the job once, writing rejects, errors, alerts, alert records and counts."""
-    tel_frame = D.decode_telemetry_frame(telemetry_records)
-    rule_frame = D.decode_rule_frame(rule_records)
+    tel_frame = D.decode_telemetry_frame(telemetry_records, payloads)
+    rule_frame = D.decode_rule_frame(rule_records, payloads)
 
     rejects_path = f"{out_dir}/rejects"
     D.rejects(tel_frame).unionByName(D.rejects(rule_frame)).write.parquet(rejects_path)

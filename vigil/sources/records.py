@@ -11,6 +11,8 @@ the job and never deletes a rule.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,31 @@ TELEMETRY_FIELDS = {
                          "pressure": ("pressure", _F)},
     "Camera": {},
 }
+
+
+@dataclass(frozen=True)
+class PayloadTypes:
+    """The payloads that can be decoded: schema ids of each log, and fields per device type."""
+    telemetry_ids: dict[int, str]
+    fields: dict[str, dict[str, tuple[str, T.DataType]]]
+    rule_ids: frozenset[int]
+
+    def register(self, schema_id: int, device_type: str,
+                 fields: dict[str, tuple[str, T.DataType]] | None = None) -> PayloadTypes:
+        """These types and one more telemetry schema, for a new device type or a newer
+        version of a known one. ``fields`` maps JSON names to (column, type) and adds to
+        those the device type has; a column that the readings lack is appended to them."""
+        known = self.fields.get(device_type, {})
+        return PayloadTypes({**self.telemetry_ids, schema_id: device_type},
+                            {**self.fields, device_type: {**known, **(fields or {})}}, self.rule_ids)
+
+    def register_rules(self, schema_id: int) -> PayloadTypes:
+        """These types and one more schema id of rule records."""
+        return PayloadTypes(self.telemetry_ids, self.fields, self.rule_ids | {schema_id})
+
+
+BUILTIN = PayloadTypes(TELEMETRY_SCHEMA_IDS, TELEMETRY_FIELDS, frozenset({RULE_SCHEMA_ID}))
+
 _EPOCH_MS_COLUMNS = {"last_opened", "last_updated"}
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
@@ -124,39 +151,40 @@ def _key_text() -> Column:
     return F.col("key").cast("string")
 
 
-def decode_telemetry_frame(records: DataFrame) -> DataFrame:
+def decode_telemetry_frame(records: DataFrame, payloads: PayloadTypes = BUILTIN) -> DataFrame:
     """Every telemetry record with ``reason`` (null when it decodes) and typed columns."""
+    fields_of = {t: payloads.fields[t] for t in dict.fromkeys(payloads.telemetry_ids.values())}
+    carried_by = {t: F.col("_schema_id").isin([i for i, of in payloads.telemetry_ids.items() if of == t])
+                  for t in fields_of}
     frame_reason, schema_id, body = _frame()
     text, json = _object_text(body)
     staged = records.select(
         "key", "value", "topic", "partition", "offset", "timestamp",
         frame_reason.alias("_frame_reason"), schema_id.alias("_schema_id"),
         text.alias("_text"), json.alias("_json"))
-    parsed = {
-        device_type: F.when(F.col("_schema_id") == sid,
-                            F.from_json("_text", _payload_schema(TELEMETRY_FIELDS[device_type]),
-                                        _JSON_OPTIONS))
-        for sid, device_type in TELEMETRY_SCHEMA_IDS.items()}
+    parsed = {t: F.when(carried_by[t], F.from_json("_text", _payload_schema(fields), _JSON_OPTIONS))
+              for t, fields in fields_of.items()}
     staged = staged.select("*", *[p.alias(f"_p_{t}") for t, p in parsed.items()])
 
     def field(column: str) -> Column:
-        sources = [F.col(f"_p_{t}.{name}") for t, fields in TELEMETRY_FIELDS.items()
+        sources = [F.col(f"_p_{t}.{name}") for t, fields in fields_of.items()
                    for name, (col, _) in fields.items() if col == column]
         value = F.coalesce(*sources) if len(sources) > 1 else sources[0]
         return F.timestamp_millis(value) if column in _EPOCH_MS_COLUMNS else value
 
-    structs = [F.col(f"_p_{t}") for t in TELEMETRY_SCHEMA_IDS.values()]
+    structs = [F.col(f"_p_{t}") for t in fields_of]
     parsed_any = structs[0].isNotNull()
     for struct in structs[1:]:
         parsed_any = parsed_any | struct.isNotNull()
     corrupt = F.coalesce(*[struct["_corrupt"] for struct in structs])
     device_id = F.coalesce(*[struct["deviceId"] for struct in structs])
-    device_type = F.coalesce(*[F.when(F.col("_schema_id") == sid, F.lit(t))
-                               for sid, t in TELEMETRY_SCHEMA_IDS.items()])
+    device_type = F.coalesce(*[F.when(carried_by[t], F.lit(t)) for t in fields_of])
     well_typed = F.coalesce(*[
-        F.when(F.col("_schema_id") == sid, _well_typed(F.col("_json"), {
-            "deviceId": _S, **{name: dtype for name, (_, dtype) in TELEMETRY_FIELDS[t].items()}}))
-        for sid, t in TELEMETRY_SCHEMA_IDS.items()])
+        F.when(carried_by[t], _well_typed(F.col("_json"), {
+            "deviceId": _S, **{name: dtype for name, (_, dtype) in fields.items()}}))
+        for t, fields in fields_of.items()])
+    added = dict.fromkeys(column for fields in fields_of.values() for column, _ in fields.values()
+                          if column not in TELEMETRY_COLUMNS)
     reason = (F.when(F.col("value").isNull(), F.lit(None))
               .when(F.col("_frame_reason").isNotNull(), F.col("_frame_reason"))
               .when(device_type.isNull(), "unknown_schema")
@@ -174,19 +202,20 @@ def decode_telemetry_frame(records: DataFrame) -> DataFrame:
         *[field(c).alias(c) for c in S.FLOAT_MEASURES],
         field("status").alias("status"),
         field("firmware_version").alias("firmware_version"),
-        field("last_updated").alias("last_updated"))
+        field("last_updated").alias("last_updated"),
+        *[field(c).alias(c) for c in added])
 
 
 def _enum_ok(c: Column, symbols: list[str]) -> Column:
     return c.isNull() | c.isin(symbols)
 
 
-def decode_rule_frame(records: DataFrame) -> DataFrame:
+def decode_rule_frame(records: DataFrame, payloads: PayloadTypes = BUILTIN) -> DataFrame:
     """Every rule record with ``reason`` (null when it decodes or is a delete) and the
     typed change: defaults for missing fields, deletes from null values."""
     frame_reason, schema_id, body = _frame()
     text, json = _object_text(body)
-    p = F.from_json(F.when(schema_id == RULE_SCHEMA_ID, text), RULE_PAYLOAD, _JSON_OPTIONS)
+    p = F.from_json(F.when(schema_id.isin(*payloads.rule_ids), text), RULE_PAYLOAD, _JSON_OPTIONS)
     staged = records.select("key", "value", "topic", "partition", "offset", "timestamp",
                             frame_reason.alias("_frame_reason"), schema_id.alias("_schema_id"),
                             json.alias("_json"), p.alias("p"))
@@ -199,7 +228,7 @@ def decode_rule_frame(records: DataFrame) -> DataFrame:
     tomb = F.col("value").isNull()
     reason = (F.when(tomb, F.lit(None))
               .when(F.col("_frame_reason").isNotNull(), F.col("_frame_reason"))
-              .when(F.col("_schema_id") != RULE_SCHEMA_ID, "unknown_schema")
+              .when(~F.col("_schema_id").isin(*payloads.rule_ids), "unknown_schema")
               .when(~F.coalesce(valid, F.lit(False)), "bad_payload"))
 
     def rule_field(value: Column, default) -> Column:
@@ -220,9 +249,11 @@ def decode_rule_frame(records: DataFrame) -> DataFrame:
 
 
 def decoded_telemetry(frame: DataFrame) -> DataFrame:
-    """Records that decode, in the readings layout keyed by (partition, offset)."""
+    """Records that decode, in the readings layout keyed by (partition, offset), with the
+    columns that registered payloads add."""
+    added = [c for c in frame.columns if c not in {*TELEMETRY_COLUMNS, *REJECT_COLUMNS, "timestamp"}]
     return frame.where(F.col("value").isNotNull() & F.col("reason").isNull()).select(
-        *TELEMETRY_COLUMNS)
+        *TELEMETRY_COLUMNS, *added)
 
 
 def decoded_rules(frame: DataFrame) -> DataFrame:
