@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 NO_LETTERS = re.compile(r"[\W\d_]+")
+SAME_WORD = re.compile(rb"(?<![^ ])([^ ]+ )\1+")
 SAMPLED_TEXTS, SAMPLED_CHARACTERS = 120, 1500
 BLOCK_BYTES = 8192
 LEVEL = 3
 
 
 def letters(text: str) -> bytes:
-    """The words of a text: tables, lists and symbols look alike in all languages."""
-    return NO_LETTERS.sub(" ", text.lower()).encode() + b" "
+    """The words of a text: tables, lists and symbols look alike in all languages.
+
+    A word said many times in a row counts once, or its repeats would fill the samples."""
+    return SAME_WORD.sub(rb"\1", NO_LETTERS.sub(" ", text.lower()).encode() + b" ")
 
 
 def language_samples(labelled: DataFrame, texts: int = SAMPLED_TEXTS,
