@@ -8,9 +8,10 @@ and agree in their letter counts, as far as the edits allow, are verified by Spa
 edit distance.
 
 Lines come in order of their document's id and their place in it. A line goes if an equal
-or matching line comes before it. Lines under ``shortest`` characters always stay: few
-edits would turn them into anything. Everything is built-in SQL functions, and copies of a
-line are compared once.
+or matching line comes before it. Lines under ``shortest`` characters go only if an equal
+line comes before: few edits would turn them into anything. Blank lines always stay, since
+they set paragraphs apart. Everything is built-in SQL functions, and copies of a line are
+compared once.
 
 Null and empty texts have no lines to remove and stay as they are. Rows that repeat a
 document's id count as one document in the result of ``repeated_lines``. An empty table
@@ -75,12 +76,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
                    text: str = "text") -> DataFrame:
     """(doc_id, line_no): the lines to remove, counted from 0."""
     lines = (docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-             .where(F.length("line") >= shortest)
+             .where(F.col("line").rlike(r"\S"))
              .withColumn("id", F.xxhash64("line")).withColumn("check", F.xxhash64(F.lit(1), "line")))
     place = F.struct("doc_id", "line_no")
     # the keys of a line are shorter than most lines, so they move instead of the text
     index, probes = segment_keys(F.col("line"), edits)
-    distinct = lines.select("id", "check", letter_counts(F.col("line")).alias("letters"), index.alias("index"),
+    distinct = lines.where(F.length("line") >= shortest).select("id", "check", letter_counts(F.col("line")).alias("letters"), index.alias("index"),
                             probes.alias("probes")).groupBy("id", "check").agg(
         *[F.first(name).alias(name) for name in ("letters", "index", "probes")])
     indexed = distinct.select(F.explode("index").alias("key"), F.col("id").alias("other"),
