@@ -1,11 +1,16 @@
 """Removal of lines that repeat, or nearly repeat, a line found earlier.
 
-Two lines match if at most ``edits`` characters are inserted, deleted or replaced. A line
-is cut into one segment more than that, so at least one segment survives in any match.
-Segments are indexed with their line's length and number; a line probes the index with
-the few substrings that an allowed shift can bring in line with a segment. Pairs that meet
-and agree in their letter counts, as far as the edits allow, are verified by Spark's banded
-edit distance.
+Two lines match if few characters are inserted, deleted or replaced: at most ``edits`` in
+lines under 64 characters, and as many more with each doubling of the shorter line's length
+from there on, so that a changed word doesn't hide a copy.
+
+Lines of about one length form a class. The beginning of a line, as long as the shortest line
+of its class, is cut into one segment more than the edits allowed, so at least one segment
+survives in any match. Segments are indexed with their class and number; a line as long or
+longer probes the index with the substrings that an allowed shift can bring in line with a
+segment. Pairs that meet and agree in their letter counts, as far as the edits allow, are
+verified by Spark's banded edit distance. The index is worked through in parts, a few segment
+numbers at a time, which bounds the disk space.
 
 Lines come in order of their document's id and their place in it. A line goes if an equal
 or matching line comes before it. Lines under ``shortest`` characters go only if an equal
@@ -20,6 +25,8 @@ gives an empty result. Other columns are passed on by ``without_repeats``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,34 +34,37 @@ from vigil.llm.storage import settled
 
 SHORTEST = 20
 LETTERS = "eaintrosludh"  # the commonest of Latin scripts
+PARTS = 4
 BROADCAST_LINES = 1_000_000  # ids of 8 bytes; more are joined by a shuffle
 
 
-def segment(size: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment of a line with ``size`` characters.
+def class_start(size: Column) -> Column:
+    """The shortest length in the class of ``size``: four classes for each doubling."""
+    low_bits = F.greatest(F.length(F.bin(size)) - 3, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", size, low_bits), low_bits)
+
+
+def allowed_edits(size: Column, edits: int) -> Column:
+    """Edits between a line of ``size`` characters and one as long or longer."""
+    return edits * F.greatest(F.length(F.bin(size)) - 5, F.lit(1))
+
+
+def segment_keys(line: Column, start: Column, most: Column, part: int, shifted: bool) -> Column:
+    """Keys of the segments of a class whose number is ``part`` modulo PARTS.
 
-    Segments are equally long, the last ones one longer where the size isn't a multiple."""
-    parts = edits + 1
-    short, longer = F.floor(size / parts), F.pmod(size, F.lit(parts))
-    before = F.greatest(F.lit(0), number - (parts - longer))
-    return short * number + before, short + F.when(F.lit(number) >= parts - longer, 1).otherwise(0)
+    ``start`` and ``most`` are the class's shortest length and its edits. With ``shifted``,
+    the keys of all substrings that may equal such a segment of a line no longer than this."""
+    length = F.floor(start / (most + 1)).cast("int")
 
+    def keys(number: Column) -> Column:
+        # the first surviving segment that has no more edits before it than its number has
+        # exactly that many there, and the rest at most behind it
+        shifts = F.sequence(-F.least(number, most - number), number) if shifted else F.array(F.lit(0))
+        return F.transform(shifts, lambda shift: F.xxhash64(
+            start, number, F.substr(line, number * length + shift + 1, length)))
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Index keys of a line, and its probes as (key, shorter): how much shorter lines it seeks."""
-    size = F.length(line)
-    index, probes = [], []
-    for number in range(edits + 1):
-        start, length = segment(size, number, edits)
-        index.append(F.xxhash64(size, F.lit(number), F.substr(line, (start + 1).cast("int"), length.cast("int"))))
-        for shorter in range(edits + 1):
-            start, length = segment(size - shorter, number, edits)
-            # shifts that leave few enough edits on either side of the segment
-            low, high = max(-number, shorter - edits + number), min(number, shorter + edits - number)
-            probes += [F.struct(F.xxhash64(size - shorter, F.lit(number), F.substr(
-                line, (start + shift + 1).cast("int"), length.cast("int"))).alias("key"), F.lit(shorter).alias("shorter"))
-                for shift in range(low, high + 1)]
-    return F.array(*index), F.array(*probes)
+    numbers = F.filter(F.sequence(F.lit(0), most), lambda number: number % PARTS == part)
+    return F.flatten(F.transform(numbers, keys))
 
 
 def letter_counts(line: Column) -> Column:
@@ -79,32 +89,50 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
              .where(F.col("line").rlike(r"\S"))
              .withColumn("id", F.xxhash64("line")).withColumn("check", F.xxhash64(F.lit(1), "line")))
     place = F.struct("doc_id", "line_no")
-    # the keys of a line are shorter than most lines, so they move instead of the text
-    index, probes = segment_keys(F.col("line"), edits)
-    distinct = lines.where(F.length("line") >= shortest).select("id", "check", letter_counts(F.col("line")).alias("letters"), index.alias("index"),
-                            probes.alias("probes")).groupBy("id", "check").agg(
-        *[F.first(name).alias(name) for name in ("letters", "index", "probes")])
-    indexed = distinct.select(F.explode("index").alias("key"), F.col("id").alias("other"),
-                              F.col("letters").alias("other_letters"))
-    probing = distinct.select("id", "letters", F.explode("probes").alias("p")).select("id", "letters", "p.*")
-    # lines of one length would meet twice; an edit changes two letter counts by one at most
-    met = probing.join(indexed, "key").where(
-        ((F.col("shorter") > 0) & (F.col("id") != F.col("other")) | (F.col("id") > F.col("other")))
-        & (letters_apart("letters", "other_letters") <= 2 * edits))
-    pairs = settled(met.select("id", "other").distinct(), "line-pairs")
+    size = F.length("line")
+    distinct = settled(lines.where(size >= shortest).select("line").distinct().select(
+        F.xxhash64("line").alias("id"), letter_counts(F.col("line")).alias("letters"), size.alias("size"),
+        class_start(size).alias("start"), allowed_edits(size, edits).alias("most"), "line"), "distinct-lines")
+    # a line just above its class's start may also match one of the class below
+    below = F.col("start") - 1
+    lower = distinct.where((F.col("size") - allowed_edits(below, edits) < F.col("start")) & (below >= shortest)).select(
+        "id", "letters", "size", class_start(below).alias("start"), allowed_edits(below, edits).alias("most"), "line")
+    seeking = distinct.unionByName(lower)
+    keys = lambda part, shifted: F.explode(F.array_distinct(segment_keys(
+        F.col("line"), F.col("start"), F.col("most"), part, shifted))).alias("key")
+    found = []
+    for part in range(PARTS):
+        indexed = distinct.select(keys(part, False), F.col("id").alias("other"), F.col("letters").alias("other_letters"))
+        probing = seeking.select(keys(part, True), "id", "letters", "most")
+        # an edit changes two letter counts by one at most
+        met = probing.join(indexed, "key").where(
+            (F.col("id") != F.col("other")) & (letters_apart("letters", "other_letters") <= 2 * F.col("most")))
+        found.append(settled(met.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
+                             .distinct(), "line-pairs"))
+    pairs = settled(reduce(DataFrame.union, found).distinct(), "line-pairs")
 
     involved = settled(pairs.select("id").union(pairs.select("other")).distinct(), "paired-lines")
     few = involved.count() <= BROADCAST_LINES
     texts = lines.join(F.broadcast(involved) if few else involved, "id", "left_semi").groupBy("id", "check").agg(
         F.min(F.struct(place.alias("first"), "line")).alias("m")).select("id", "check", "m.first", "m.line")
     texts = settled(texts, "paired-texts")
-    left = texts.toDF("id", "a_check", "a_first", "a")
-    right = texts.toDF("other", "b_check", "b_first", "b")
-    matching = pairs.join(left, "id").join(right, "other").where(F.levenshtein("a", "b", edits) >= 0)
+    places = texts.select("id", "first")
     later = F.col("a_first") > F.col("b_first")
-    near = settled(matching.select(F.when(later, F.col("id")).otherwise(F.col("other")).alias("id"),
-                                   F.when(later, F.col("a_check")).otherwise(F.col("b_check")).alias("check"),
-                                   F.lit(True).alias("near")).distinct(), "near-lines")
+    ordered = settled(pairs.join(places.toDF("id", "a_first"), "id").join(places.toDF("other", "b_first"), "other").select(
+        F.when(later, F.col("id")).otherwise(F.col("other")).alias("id"),
+        F.when(later, F.col("other")).otherwise(F.col("id")).alias("other"),
+        F.least("a_first", "b_first").alias("before")), "ordered-pairs")
+
+    def matching(candidates: DataFrame) -> DataFrame:
+        a, b = texts.select("id", "check", F.col("line").alias("a")), texts.select(F.col("id").alias("other"), F.col("line").alias("b"))
+        most = allowed_edits(F.least(F.length("a"), F.length("b")), edits)
+        return settled(candidates.join(a, "id").join(b, "other").where(
+            F.call_function("levenshtein", F.col("a"), F.col("b"), most) >= 0).select(
+            "id", "check", F.lit(True).alias("near")).distinct(), "near-lines")
+
+    # one match is enough, and in a large group of near copies the first line mostly gives it
+    quick = matching(ordered.groupBy("id").agg(F.min(F.struct("before", "other")).alias("m")).select("id", "m.other"))
+    near = quick.union(matching(ordered.join(quick, "id", "left_anti").select("id", "other")))
     narrow = lines.select("id", "check", "doc_id", "line_no")
     firsts = narrow.groupBy("id", "check").agg(F.min(place).alias("first"))
     known = firsts.join(near, ["id", "check"], "left")
