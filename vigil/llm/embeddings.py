@@ -1,6 +1,7 @@
 """Near-duplicate vectors by a pivot-permutation index, verified by exact cosine.
 
-Reference points (pivots) are a sample of the vectors. Every vector is described by its
+Reference points (pivots) are vectors of a sample that lie far apart, so that a large group
+of near vectors gets few of them and its members agree on which are nearest. Every vector is described by its
 nearest pivots in order and entered in the inverted list of each of them. Vectors that
 meet in a list and share enough pivots are candidates; a pair is taken up only in the
 list of its first common pivot, and is linked if its cosine in double precision reaches
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from vigil.llm.groups import compare_pairs, components, joined_labels, tile_pairs
 from vigil.llm.storage import settled
 
+SAMPLED = 8
+
 
 def unit(vectors: pd.Series) -> np.ndarray:
     rows = np.stack(vectors.to_list()).astype(np.float64)
@@ -28,17 +31,35 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_apart(points: np.ndarray, most: int, least: int, closest: float) -> np.ndarray:
+    """At most ``most`` of the unit vectors ``points``, each the farthest from those before it.
+
+    Ends after ``least`` once every point has a cosine of ``closest`` or more to a chosen one."""
+    chosen, nearness = [0], points @ points[0]
+    nearness[0] = np.inf
+    while len(chosen) < min(most, len(points)):
+        farthest = int(nearness.argmin())
+        if nearness[farthest] >= closest and len(chosen) >= least or nearness[farthest] == np.inf:
+            break
+        chosen.append(farthest)
+        nearness = np.maximum(nearness, points @ points[farthest])
+        nearness[farthest] = np.inf
+    return points[chosen]
+
+
 def pivot_links(vectors: DataFrame, cosine: float = 0.95, pivots: int = 256, nearest: int = 10,
                 shared: int = 2) -> DataFrame:
     """(item, n_links, other): links found for distinct ``vectors`` (item, vector, copies).
 
     ``n_links`` sums over rows to the number of vectors linked to the item; ``other`` joins
-    it to its group. ``pivots`` bounds the sample that the driver holds and the workers get.
+    it to its group. The driver holds a sample of SAMPLED vectors for each of ``pivots``, and
+    the workers get the pivots.
     """
-    chosen = vectors.orderBy(F.xxhash64("item")).limit(pivots).select("vector").toPandas()
-    if chosen.empty:
+    sample = vectors.orderBy(F.xxhash64("item")).limit(SAMPLED * pivots).select("vector").toPandas()
+    if sample.empty:
         return vectors.sparkSession.createDataFrame([], "item long, n_links long, other long")
-    points = unit(chosen["vector"])
+    # within twice the angle of a link, another pivot would only split a group
+    points = spread_apart(unit(sample["vector"]), pivots, 4 * nearest, 2 * cosine**2 - 1)
     nearest = min(nearest, len(points))
 
     @F.pandas_udf("array<int>")
