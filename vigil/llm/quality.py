@@ -2,8 +2,9 @@
 
 Each text is measured once. Mergeable quantile sketches (KLL) of the rates then give the
 usual range for every language and source, and a text is kept if no rate lies far outside
-that range: more than three quartile distances beyond the quartile. Two fixed base rules
-come first: too few words, or mostly repeated passages.
+that range: more than three quartile distances beyond the quartile. Where a language and
+source have too few texts to tell what is usual, all texts of the language do, or else all
+texts. Two fixed base rules come first: too few words, or mostly repeated passages.
 
 Everything is built-in SQL functions. The text stays in its row, and only the narrow
 measures are shuffled. Null, empty and blank texts have no words and fail the base rules.
@@ -23,6 +24,7 @@ SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 QUARTILE_DISTANCES = 3.0
+LEAST_TEXTS = 30  # fewer don't give a usual range of their own
 
 # Rates that have a usual range, with the least quartile distance to assume: where nearly
 # all texts agree, a text that differs a little isn't an outlier.
@@ -87,8 +89,17 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         text_measures(named).withColumn("base_failed", failed)
         .select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "base_failed"), "text-measures")
-    sketches = measured.where("NOT base_failed").groupBy("lang", "source").agg(*[
-        F.kll_sketch_agg_double(F.expr(rate)).alias(name) for name, (rate, _) in RATES.items()])
+    sketches = settled(measured.where("NOT base_failed").groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.expr(rate)).alias(name)
+                                        for name, (rate, _) in RATES.items()]), "rate-sketches")
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RATES]]
+    usable = lambda level: F.struct("n", *RATES).alias(level)
+    by_lang = sketches.groupBy("lang").agg(*merged).select("lang", usable("of_lang"))
+    overall = sketches.agg(*merged).select(usable("of_all"))
+    enough = lambda level: F.when(F.col(level)["n"] >= LEAST_TEXTS, F.col(level))
+    sketches = (sketches.select("lang", "source", usable("own")).join(by_lang, "lang").crossJoin(F.broadcast(overall))
+                .select("lang", "source", F.coalesce(enough("own"), enough("of_lang"), F.col("of_all")).alias("s"))
+                .select("lang", "source", "s.*"))
     quartile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
     limits = sketches
     for name, (_, least) in RATES.items():
