@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, embeddings, language, lines, packing, quality, simhash, token_counts, toxicity, urls
+from vigil.llm import (bpe, embeddings, language, lines, packing, quality, search, secrets, simhash, token_counts,
+                       toxicity, urls, whitening)
 from vigil.sources.tables import read_table
 
 URL_RULES = [
@@ -85,3 +86,30 @@ def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sizes.join(found, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four strongest components, each scaled to variance one."""
+    found = whitening.whitened_vectors(read_table(spark, tables_dir, "embeddings"))
+    # the exact number outgrows a long only with some ten million vectors
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, to see where its text came from."""
+    return search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document, and how many seem live.
+
+    A document stands for a repository, its source for the owner."""
+    found = secrets.secret_spans(read_table(spark, tables_dir, "documents"))
+    of_kind = lambda kind: F.filter("secrets", lambda s: s["kind"] == kind)
+    count = lambda kind: F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    by_form = F.filter("secrets", lambda s: s["kind"] != secrets.SUSPECT)
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(places(by_form), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"),
+                        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
