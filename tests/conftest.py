@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 import time
 
 os.environ["TZ"] = "UTC"
@@ -28,9 +27,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="vigil-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

@@ -1,13 +1,16 @@
 """Joins of readings to rule versions.
 
 pair_as_of: each reading with every version in force on its device at its
-record_ts (valid_from <= record_ts < valid_to). Spark has no interval join, so
-both sides get a time bucket: a reading its own, a version every bucket its span
-touches. The equi-join on (device_key, bucket) then filters on the span. A
-device's candidates per reading are the versions overlapping one bucket rather
-than its whole history, and a hot device's readings are spread over buckets,
-which AQE's skew-join splitting divides further. Open spans are clipped to the
-readings' own time range, taken by a scalar subquery over the same plan.
+record_ts (valid_from <= record_ts < valid_to). Spark has no interval join, so time
+is cut into days, and days into blocks of 64 days, blocks of 64 such blocks and so
+on. A version's span is made up of the fewest blocks: an open version over ten
+years takes tens of rows. A reading looks in the one block of each size that holds
+its day; replays of up to 64 days have days only, so each reading stays one row.
+The equi-join on (device_key, block) then filters on the span. A device's
+candidates per reading are the versions overlapping one day rather than its whole
+history, and a hot device's readings are spread over blocks, which AQE's skew-join
+splitting divides further. Spans are clipped to the readings' own time range, taken
+by a scalar subquery over the same plan.
 
 pair_snapshot: each reading with every version of one fixed snapshot, whatever
 its time; a plain equi-join on device_key.
@@ -22,6 +25,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 86_400
+BLOCK_BITS = 6  # a block holds 64 of the next smaller size
+LEVELS = 3
+
+
+def block_key(day: str, level: int | str) -> str:
+    """SQL for the number of the block of size ``level`` that holds ``day``."""
+    return f"(shiftright({day}, {BLOCK_BITS} * {level}) * 4 + {level})"
+
+
+def blocks(first: str, last: str, top: str) -> str:
+    """SQL for the fewest blocks, none larger than size ``top``, that make up the days from
+    ``first`` to ``last``: within each size those that no larger block covers."""
+    none = "CAST(array() AS array<bigint>)"
+
+    def run(start: str, end: str, level: int) -> str:
+        return f"IF({start} <= {end}, sequence(({start}) * 4 + {level}, ({end}) * 4 + {level}, 4L), {none})"
+
+    # whole blocks of a size, from the first that starts in the span to the last that ends in it
+    inside = [(f"(-shiftright(-{first}, {BLOCK_BITS * n}))", f"(shiftright({last} + 1, {BLOCK_BITS * n}) - 1)")
+              for n in range(LEVELS)]
+    found = []
+    for level, (start, end) in enumerate(inside):
+        own = run(start, end, level)
+        if level + 1 < LEVELS:
+            low, high = (f"{edge} * {1 << BLOCK_BITS}" for edge in (inside[level + 1][0], f"({inside[level + 1][1]} + 1)"))
+            own = (f"IF({top} > {level} AND {low} < {high}, "
+                   f"concat({run(start, f'{low} - 1', level)}, {run(high, end, level)}), {own})")
+        found.append(f"IF({top} >= {level}, {own}, {none})")
+    return f"concat({', '.join(found)})"
 
 
 def pair_as_of(readings: DataFrame, versions: DataFrame,
@@ -29,32 +61,29 @@ def pair_as_of(readings: DataFrame, versions: DataFrame,
     """Readings (with device_key and record_ts) joined to versions in force at record_ts,
     or at another timestamp column of the readings.
 
-    Readings with a null device_key match nothing and are dropped first.
+    Readings with a null device_key match nothing and are dropped first. ``bucket_seconds``
+    is the length of a day.
     """
-    width = F.lit(bucket_seconds * 1_000_000)
+    width = bucket_seconds * 1_000_000
+    keyed = readings.where(F.col("device_key").isNotNull())
+    # one column, so that the subquery stands once in each side's plan
+    span = keyed.select(F.expr(f"struct(floor(unix_micros(min({at})) / {width}) AS first,"
+                               f" floor(unix_micros(max({at})) / {width}) AS last)").alias("s")).scalar()
+    top = " + ".join(f"int(_span.last - _span.first >= {1 << BLOCK_BITS * n})" for n in range(1, LEVELS))
+    keyed = keyed.withColumn("_span", span).selectExpr("*", f"explode(sequence(0, {top})) AS _level").selectExpr(
+        *readings.columns, f"{block_key(f'floor(unix_micros({at}) / {width})', '_level')} AS _block")
 
-    def bucket(micros):
-        return F.floor(micros / width)
+    spread = versions.withColumn("_span", span).selectExpr(
+        "*", f"greatest(floor(unix_micros(valid_from) / {width}), _span.first) AS _first",
+        f"least(floor((unix_micros(valid_to) - 1) / {width}), _span.last) AS _last", f"{top} AS _top").where(
+        "_first <= _last").selectExpr(*versions.columns, f"explode({blocks('_first', '_last', '_top')}) AS _block")
 
-    keyed = readings.where(F.col("device_key").isNotNull())
-    span = keyed.select(F.struct(F.min(at).alias("lo"),
-                                 F.max(at).alias("hi"))).scalar()
-    keyed = keyed.withColumn("_bucket", bucket(F.unix_micros(at)))
-
-    first = F.greatest(bucket(F.unix_micros("valid_from")), bucket(F.unix_micros(span["lo"])))
-    last = F.least(
-        F.coalesce(bucket(F.unix_micros("valid_to") - 1), bucket(F.unix_micros(span["hi"]))),
-        bucket(F.unix_micros(span["hi"])))
-    spread = (versions.withColumn("_first", first).withColumn("_last", last)
-              .where(F.col("_last") >= F.col("_first"))
-              .withColumn("_bucket", F.explode(F.sequence("_first", "_last")))
-              .drop("_first", "_last"))
-
-    in_span = ((F.col("valid_from") <= F.col(at))
-               & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))))
-    return keyed.join(spread, ["device_key", "_bucket"]).where(in_span).drop("_bucket")
-
-
-def pair_snapshot(readings: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Readings joined to every snapshot version of their device, whatever the time."""
-    return readings.where(F.col("device_key").isNotNull()).join(snapshot, "device_key")
+    return keyed.join(spread, ["device_key", "_block"]).where(
+        f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)").drop("_block")
+
+
+def pair_snapshot(readings: DataFrame, snapshot: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Readings joined to every snapshot version of their device, whatever the time.
+
+    ``also`` names further columns that both sides must agree in."""
+    return readings.where(F.col("device_key").isNotNull()).join(snapshot, ["device_key", *also])

@@ -8,7 +8,9 @@ in (record_ts, seq) order unless stated otherwise.
 
 Every operator is a shuffle on rule_id or on (device_key, rule_id) followed by a
 sorted window or an aggregate, so the work is linear in the number of changes
-times their list lengths; no list of devices is ever collected per rule.
+times their list lengths; no list of devices is ever collected per rule. Windows
+run within blocks of the log and are joined across blocks, so the history of one
+busy rule is spread over tasks.
 """
 
 from __future__ import annotations
@@ -22,23 +24,37 @@ RULE_FIELDS = ["metric_name", "threshold_type", "threshold_value", "severity"]
 EVENT_ORDER = ("record_ts", "seq")
 LOG_ORDER = ("seq",)
 
+# Stretches of a log whose rows of one rule are looked at together.
+BLOCK_SECONDS, BLOCK_ROWS = 86_400, 1_000_000
+
 
 def dedupe(log: DataFrame, key: tuple[str, ...] | None = ("seq",)) -> DataFrame:
     """Redelivered rows repeat their log position with identical content: keep one."""
     return log if key is None else log.dropDuplicates(list(key))
 
 
-def _order_key(order: tuple[str, ...]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
-def _later_rows(partition: list[str], order: tuple[str, ...]) -> Window:
-    """Frame of the rows after the current one in ``order`` within ``partition``.
-
-    Sorted descending with a running frame, so Spark computes it in one pass."""
-    return (Window.partitionBy(*partition)
-            .orderBy(*[F.col(c).desc() for c in order])
-            .rowsBetween(Window.unboundedPreceding, -1))
+def with_later(rows: DataFrame, keys: list[str], order: tuple[str, ...],
+               columns: dict[str, Column], blockwise: bool = True) -> DataFrame:
+    """``rows`` with the smallest value that each of ``columns`` takes after the row, in
+    ``order`` within ``keys``; null if none.
+
+    A window sees the rows of one block of the log. What comes in later blocks is known
+    from one row for each key and block, so no task gets the whole history of a key. A few
+    rows, such as a micro-batch, can do without blocks."""
+    behind = lambda *by: Window.partitionBy(*by).orderBy(*[F.desc(c) for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    if not blockwise:
+        return rows.withColumns({name: F.min(c).over(behind(*keys)) for name, c in columns.items()})
+    block = (F.floor(F.unix_seconds("record_ts") / BLOCK_SECONDS) if order[0] == "record_ts"
+             else F.floor(F.col("seq") / BLOCK_ROWS))
+    at = [*keys, "_block"]
+    rows = rows.withColumn("_block", block)
+    later_blocks = Window.partitionBy(*keys).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*at).agg(*[F.min(c).alias(name) for name, c in columns.items()])
+    ahead = blocks.select(*at, *[F.min(name).over(later_blocks).alias(f"_{name}") for name in columns]).where(
+        " OR ".join(f"_{name} IS NOT NULL" for name in columns))
+    return rows.join(ahead, at, "left").withColumns({
+        name: F.least(F.min(c).over(behind(*at)), F.col(f"_{name}")) for name, c in columns.items()}).drop("_block", *[f"_{name}" for name in columns])
 
 
 def tombstone_markers(changes: DataFrame) -> DataFrame:
@@ -54,17 +70,16 @@ def tombstone_markers(changes: DataFrame) -> DataFrame:
                     F.lit(False).alias("is_enabled")))
 
 
-def annotate_rule_order(changes: DataFrame, order: tuple[str, ...] = EVENT_ORDER) -> DataFrame:
+def annotate_rule_order(changes: DataFrame, order: tuple[str, ...] = EVENT_ORDER,
+                        blockwise: bool = True) -> DataFrame:
     """Per rule, the first tombstone and the first change of any kind after each change.
 
     ``next_tomb`` and ``next_change`` are structs of (record_ts, seq), null if none.
     In log order "after" means a greater seq; their record_ts is the earliest such.
     """
-    later = _later_rows(["rule_id"], order)
     pos = F.struct("record_ts", "seq")
-    return (changes
-            .withColumn("next_tomb", F.min(F.when(F.col("is_tombstone"), pos)).over(later))
-            .withColumn("next_change", F.min(pos).over(later)))
+    return with_later(changes, ["rule_id"], order, {
+        "next_tomb": F.when(F.col("is_tombstone"), pos), "next_change": pos}, blockwise)
 
 
 def fanout(changes: DataFrame) -> DataFrame:
@@ -123,10 +138,9 @@ def rule_change_audit(changes: DataFrame) -> DataFrame:
     annotated = annotate_rule_order(dedupe(changes))
     fan = fanout(annotated).withColumn("enabled", F.coalesce("is_enabled", F.lit(True)))
     binding = Window.partitionBy("device_key", "rule_id").orderBy("record_ts", "seq")
-    later = _later_rows(["device_key", "rule_id"], EVENT_ORDER)
     pos = F.struct("record_ts", "seq")
-    fan = (fan.withColumn("prev", F.lag(F.struct("enabled", "next_tomb")).over(binding))
-           .withColumn("next_listing", F.min(pos).over(later)))
+    fan = with_later(fan.withColumn("prev", F.lag(F.struct("enabled", "next_tomb")).over(binding)),
+                     ["device_key", "rule_id"], EVENT_ORDER, {"next_listing": pos})
 
     replaced = (F.col("prev.enabled")
                 & (F.col("prev.next_tomb").isNull() | (F.col("prev.next_tomb") > pos)))

@@ -12,14 +12,14 @@ A reading is identified by (partition, offset) and a rule change is ordered by
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import schemas as S
-from vigil.operators.bindings import binding_versions
+from vigil.operators.bindings import binding_versions, with_lead
 from vigil.plans import replay as R
 from vigil.plans.queries import evaluated_replay
 from vigil.session import run_dir, work_dir
@@ -32,6 +32,37 @@ READING_KEY = ("partition", "offset")
 ALERT_COLUMNS = ["partition", "offset", *S.ALERT_COLUMNS]
 
 
+@dataclass(frozen=True)
+class DecodedLogs:
+    readings: DataFrame
+    changes: DataFrame
+    rejects: DataFrame
+    counts: dict[str, int]
+
+
+def decode_logs(telemetry_records: DataFrame, rule_records: DataFrame, path_of: Callable[[str], str],
+                payloads: D.PayloadTypes = D.BUILTIN) -> DecodedLogs:
+    """Decode both logs and write them to ``path_of("telemetry")`` and ``path_of("rule")``.
+
+    Rejects, readings, rule changes and counts all come from this one decoding pass."""
+    rejected, empty, counts = F.col("reason").isNotNull(), F.col("value").isNull(), {}
+
+    def decoded(frame: DataFrame, log: str, other: str, others: Column) -> DataFrame:
+        seen = Observation()
+        rows = D.without_payloads(frame.observe(
+            seen, F.count(F.lit(1)).alias(f"{log}_records"), F.count_if(rejected).alias(f"{log}_rejects"),
+            F.count_if(others).alias(other)))
+        rows.write.mode("overwrite").parquet(path_of(log))
+        counts.update(seen.get)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path_of(log))
+
+    telemetry = decoded(D.decode_telemetry_frame(telemetry_records, payloads), "telemetry", "telemetry_dropped",
+                        empty | ~rejected & F.col("key").isNull())
+    rules = decoded(D.decode_rule_frame(rule_records, payloads), "rule", "rule_deletes", empty)
+    return DecodedLogs(D.decoded_telemetry(telemetry), D.as_rule_changes(D.decoded_rules(rules)),
+                       D.rejects(telemetry).unionByName(D.rejects(rules)), counts)
+
+
 @dataclass(frozen=True)
 class RecordsRun:
     """Where one run of the records job wrote its tables."""
@@ -46,6 +77,7 @@ class RecordsRun:
 def evaluate_records(telemetry_records: DataFrame, rule_records: DataFrame,
                      options: R.ReplayOptions = R.ReplayOptions(),
                      payloads: D.PayloadTypes = D.BUILTIN) -> DataFrame:
+    """Every (reading, version in force) pair of both raw logs; nothing is written."""
     readings = D.decoded_telemetry(D.decode_telemetry_frame(telemetry_records, payloads))
     changes = D.as_rule_changes(D.decoded_rules(D.decode_rule_frame(rule_records, payloads)))
     versions = binding_versions(changes, options.order, options.scope, log_key=None)
@@ -55,52 +87,20 @@ def evaluate_records(telemetry_records: DataFrame, rule_records: DataFrame,
 def run_records_job(spark: SparkSession, telemetry_records: DataFrame, rule_records: DataFrame,
                     out_dir: str, options: R.ReplayOptions = R.ReplayOptions(),
                     payloads: D.PayloadTypes = D.BUILTIN) -> RecordsRun:
-    """Run the job once, writing rejects, errors, alerts, alert records and counts."""
-    tel_frame = D.decode_telemetry_frame(telemetry_records, payloads)
-    rule_frame = D.decode_rule_frame(rule_records, payloads)
-
+    """Run the job once, writing the decoded logs, rejects, findings, errors, alerts, alert
+    records and counts. The counts come from the passes that write those tables."""
+    decoded = decode_logs(telemetry_records, rule_records, lambda log: f"{out_dir}/decoded/{log}", payloads)
     rejects_path = f"{out_dir}/rejects"
-    D.rejects(tel_frame).unionByName(D.rejects(rule_frame)).write.parquet(rejects_path)
+    decoded.rejects.write.parquet(rejects_path)
 
-    readings = D.decoded_telemetry(tel_frame)
-    changes = D.as_rule_changes(D.decoded_rules(rule_frame))
-    versions = binding_versions(changes, options.order, options.scope, log_key=None)
-
-    # all pairs, in the columns that alerts, errors and counts need, from one join
-    evaluated = R.evaluate(readings, versions=versions, options=options).select(
-        *R.finding_columns(READING_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        alerts_path, errors_path = R.write_findings(evaluated, out_dir, options.checks, READING_KEY)
-        outcomes = {r["outcome"]: r["count"] for r in evaluated.groupBy("outcome").count().collect()}
-        matched = evaluated.select(*READING_KEY).distinct().count()
-    finally:
-        evaluated.unpersist()
+    versions = with_lead(binding_versions(decoded.changes, options.order, options.scope, log_key=None))
+    findings, counts = R.write_counted_findings(R.evaluate(decoded.readings, versions=versions, options=options),
+                                                f"{out_dir}/findings", options.at, READING_KEY)
+    alerts_path, errors_path = R.write_findings(findings, out_dir, options.checks, READING_KEY)
 
     sink_dir = f"{out_dir}/sink"
     sinks.write_alert_batch(spark.read.parquet(alerts_path), sink_dir, "0")
-
-    counts = {f"outcome_{o}": outcomes.get(o, 0) for o in S.OUTCOMES}
-    counts["pairs"] = sum(outcomes.values())
-    counts["readings_matched"] = matched
-    tel_stats = telemetry_records.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).alias("null_values"),
-        F.sum(F.when(F.col("value").isNotNull() & F.col("key").isNull(), 1).otherwise(0))
-        .alias("null_keys")).first()
-    rejected_null_keys = spark.read.parquet(rejects_path).where(
-        (F.col("topic") == D.TELEMETRY_TOPIC) & F.col("key").isNull()).count()
-    counts["telemetry_records"] = int(tel_stats["n"])
-    counts["telemetry_dropped"] = (int(tel_stats["null_values"] or 0)
-                                   + int(tel_stats["null_keys"] or 0) - rejected_null_keys)
-    rule_stats = rule_records.agg(
-        F.count(F.lit(1)).alias("rule_records"),
-        F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).alias("rule_deletes")).first()
-    counts["rule_records"] = int(rule_stats["rule_records"])
-    counts["rule_deletes"] = int(rule_stats["rule_deletes"] or 0)
-    reject_stats = spark.read.parquet(rejects_path).groupBy("topic").count().collect()
-    by_topic = {r["topic"]: r["count"] for r in reject_stats}
-    counts["telemetry_rejects"] = int(by_topic.get(D.TELEMETRY_TOPIC, 0))
-    counts["rule_rejects"] = int(by_topic.get(D.RULES_TOPIC, 0))
+    counts |= decoded.counts
     spark.createDataFrame(sorted(counts.items()), "name string, count bigint") \
         .write.parquet(f"{out_dir}/counts")
     return RecordsRun(out_dir, alerts_path, errors_path, rejects_path, sink_dir, counts)

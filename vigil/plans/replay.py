@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vigil import schemas as S
@@ -45,13 +45,31 @@ def evaluate(readings: DataFrame, rule_changes: DataFrame | None = None,
     return with_outcome(pairs, options.checks)
 
 
-def evaluate_snapshot(readings: DataFrame, snapshot: DataFrame,
-                      checks: CheckOptions = CheckOptions()) -> DataFrame:
-    """Every reading checked against one fixed set of versions of its device."""
-    pairs = pair_snapshot(prepare_readings(readings, checks), prepare_versions(snapshot, checks))
+def evaluate_snapshot(readings: DataFrame, snapshot: DataFrame, checks: CheckOptions = CheckOptions(),
+                      also: tuple[str, ...] = ()) -> DataFrame:
+    """Every reading checked against one fixed set of versions of its device, which may
+    depend on the columns ``also``, too."""
+    pairs = pair_snapshot(prepare_readings(readings, checks), prepare_versions(snapshot, checks), also)
     return with_outcome(pairs, checks)
 
 
+def write_counted_findings(evaluated: DataFrame, path: str, at: str = "record_ts",
+                           reading_key: tuple[str, ...] = ("seq",)) -> tuple[DataFrame, dict[str, int]]:
+    """Write the pairs that are not quiet to ``path``, and count all of them in the same pass.
+
+    If the versions tell which of them leads (see ``with_lead``), the readings that met any
+    are counted, too."""
+    counts = [F.count_if(F.col("outcome") == o).alias(f"outcome_{o}") for o in S.OUTCOMES]
+    if "leads_from" in evaluated.columns:
+        counts.append(F.count_if(F.col(at) >= F.col("leads_from")).alias("readings_matched"))
+    seen = Observation()
+    findings = evaluated.observe(seen, *counts).where(F.col("outcome") != S.QUIET).select(*finding_columns(reading_key))
+    findings.write.mode("overwrite").parquet(path)
+    found = dict(seen.get)
+    found["pairs"] = sum(n for name, n in found.items() if name.startswith("outcome_"))
+    return evaluated.sparkSession.read.schema(findings.schema).parquet(path), found
+
+
 def alert_rows(evaluated: DataFrame, checks: CheckOptions = CheckOptions(),
                reading_key: tuple[str, ...] = ("seq",)) -> DataFrame:
     """One alert per (reading, rule) whose outcome is alert.

@@ -252,10 +252,16 @@ def decoded_telemetry(frame: DataFrame) -> DataFrame:
     """Records that decode, in the readings layout keyed by (partition, offset), with the
     columns that registered payloads add."""
     added = [c for c in frame.columns if c not in {*TELEMETRY_COLUMNS, *REJECT_COLUMNS, "timestamp"}]
-    return frame.where(F.col("value").isNotNull() & F.col("reason").isNull()).select(
+    return frame.where(F.col("device_type").isNotNull() & F.col("reason").isNull()).select(
         *TELEMETRY_COLUMNS, *added)
 
 
+def without_payloads(frame: DataFrame) -> DataFrame:
+    """A decoded frame that keeps the raw key and value of rejects only."""
+    rejected = F.col("reason").isNotNull()
+    return frame.withColumns({c: F.when(rejected, F.col(c)) for c in ("key", "value")})
+
+
 def decoded_rules(frame: DataFrame) -> DataFrame:
     """Deletes and records that decode, in the changelog layout keyed by (partition, offset)."""
     return frame.where(F.col("reason").isNull()).select(*RULE_COLUMNS)
