@@ -81,10 +81,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document its number of lines and those that repeat an earlier line."""
     docs = read_table(spark, tables_dir, "documents")
-    sizes = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    sizes = docs.select("doc_id", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     found = lines.removals(docs)
     return sizes.join(found, "doc_id", "left").select(
-        "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        "doc_id", "n_lines", F.coalesce(F.array_size("removed"), F.lit(0)).alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 

@@ -12,6 +12,11 @@ segment. Pairs that meet and agree in their letter counts, as far as the edits a
 verified by Spark's banded edit distance. The index is worked through in parts, a few segment
 numbers at a time, which bounds the disk space.
 
+One match is enough for a line to go. So a line first meets the earliest FRONT lines of each
+key only, which settles nearly all lines of a large group of near copies. Lines without a
+match then meet the others of crowded keys, so none is missed, and the pairs grow with the
+lines instead of the square of a group.
+
 Lines come in order of their document's id and their place in it. A line goes if an equal
 or matching line comes before it. Lines under ``shortest`` characters go only if an equal
 line comes before: few edits would turn them into anything. Blank lines always stay, since
@@ -27,7 +32,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import settled
@@ -35,7 +40,7 @@ from vigil.llm.storage import settled
 SHORTEST = 20
 LETTERS = "eaintrosludh"  # the commonest of Latin scripts
 PARTS = 4
-BROADCAST_LINES = 1_000_000  # ids of 8 bytes; more are joined by a shuffle
+FRONT = 4  # lines of a key that all others meet first
 
 
 def class_start(size: Column) -> Column:
@@ -89,52 +94,62 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
              .where(F.col("line").rlike(r"\S"))
              .withColumn("id", F.xxhash64("line")).withColumn("check", F.xxhash64(F.lit(1), "line")))
     place = F.struct("doc_id", "line_no")
+    firsts = lines.groupBy("id", "check").agg(F.min(place).alias("first"))
     size = F.length("line")
-    distinct = settled(lines.where(size >= shortest).select("line").distinct().select(
-        F.xxhash64("line").alias("id"), letter_counts(F.col("line")).alias("letters"), size.alias("size"),
-        class_start(size).alias("start"), allowed_edits(size, edits).alias("most"), "line"), "distinct-lines")
+    distinct = lines.where(size >= shortest).groupBy("line").agg(F.min(place).alias("first"))
+    distinct = settled(distinct.select(
+        F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check"), "first",
+        letter_counts(F.col("line")).alias("letters"), size.alias("size"), class_start(size).alias("start"),
+        allowed_edits(size, edits).alias("most"), "line"), "distinct-lines")
     # a line just above its class's start may also match one of the class below
     below = F.col("start") - 1
-    lower = distinct.where((F.col("size") - allowed_edits(below, edits) < F.col("start")) & (below >= shortest)).select(
-        "id", "letters", "size", class_start(below).alias("start"), allowed_edits(below, edits).alias("most"), "line")
+    lower = distinct.where((F.col("size") - allowed_edits(below, edits) < F.col("start")) & (below >= shortest)).withColumns(
+        {"start": class_start(below), "most": allowed_edits(below, edits)})
     seeking = distinct.unionByName(lower)
-    keys = lambda part, shifted: F.explode(F.array_distinct(segment_keys(
-        F.col("line"), F.col("start"), F.col("most"), part, shifted))).alias("key")
-    found = []
-    for part in range(PARTS):
-        indexed = distinct.select(keys(part, False), F.col("id").alias("other"), F.col("letters").alias("other_letters"))
-        probing = seeking.select(keys(part, True), "id", "letters", "most")
+
+    def keyed(rows: DataFrame, part: int, shifted: bool) -> DataFrame:
+        return rows.select(F.explode(F.array_distinct(segment_keys(
+            F.col("line"), F.col("start"), F.col("most"), part, shifted))).alias("key"), "id", "first", "letters", "most")
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        """(id, other): pairs that share a key, the later line as ``id``."""
+        others = b.select("key", F.col("id").alias("other"), F.col("first").alias("other_first"),
+                          F.col("letters").alias("other_letters"))
+        later = F.col("first") > F.col("other_first")
         # an edit changes two letter counts by one at most
-        met = probing.join(indexed, "key").where(
-            (F.col("id") != F.col("other")) & (letters_apart("letters", "other_letters") <= 2 * F.col("most")))
-        found.append(settled(met.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
-                             .distinct(), "line-pairs"))
-    pairs = settled(reduce(DataFrame.union, found).distinct(), "line-pairs")
-
-    involved = settled(pairs.select("id").union(pairs.select("other")).distinct(), "paired-lines")
-    few = involved.count() <= BROADCAST_LINES
-    texts = lines.join(F.broadcast(involved) if few else involved, "id", "left_semi").groupBy("id", "check").agg(
-        F.min(F.struct(place.alias("first"), "line")).alias("m")).select("id", "check", "m.first", "m.line")
-    texts = settled(texts, "paired-texts")
-    places = texts.select("id", "first")
-    later = F.col("a_first") > F.col("b_first")
-    ordered = settled(pairs.join(places.toDF("id", "a_first"), "id").join(places.toDF("other", "b_first"), "other").select(
-        F.when(later, F.col("id")).otherwise(F.col("other")).alias("id"),
-        F.when(later, F.col("other")).otherwise(F.col("id")).alias("other"),
-        F.least("a_first", "b_first").alias("before")), "ordered-pairs")
-
-    def matching(candidates: DataFrame) -> DataFrame:
-        a, b = texts.select("id", "check", F.col("line").alias("a")), texts.select(F.col("id").alias("other"), F.col("line").alias("b"))
+        pairs = a.join(others, "key").where((F.col("id") != F.col("other")) & (
+            letters_apart("letters", "other_letters") <= 2 * F.col("most")))
+        return pairs.select(F.when(later, F.col("id")).otherwise(F.col("other")).alias("id"),
+                            F.when(later, F.col("other")).otherwise(F.col("id")).alias("other")).distinct()
+
+    def matching(found: list[DataFrame]) -> DataFrame:
+        """(id, check) of the lines that an earlier one matches, among the pairs ``found``."""
+        a = distinct.select("id", "check", F.col("line").alias("a"))
+        b = distinct.select(F.col("id").alias("other"), F.col("line").alias("b"))
         most = allowed_edits(F.least(F.length("a"), F.length("b")), edits)
-        return settled(candidates.join(a, "id").join(b, "other").where(
-            F.call_function("levenshtein", F.col("a"), F.col("b"), most) >= 0).select(
-            "id", "check", F.lit(True).alias("near")).distinct(), "near-lines")
+        return settled(reduce(DataFrame.union, found).distinct().join(b, "other").join(a, "id").where(
+            F.call_function("levenshtein", F.col("a"), F.col("b"), most) >= 0).select("id", "check").distinct(), "near-lines")
 
-    # one match is enough, and in a large group of near copies the first line mostly gives it
-    quick = matching(ordered.groupBy("id").agg(F.min(F.struct("before", "other")).alias("m")).select("id", "m.other"))
-    near = quick.union(matching(ordered.join(quick, "id", "left_anti").select("id", "other")))
+    in_key = Window.partitionBy("key").orderBy("first", "id")
+    front, crowded = [], []
+    for part in range(PARTS):
+        earliest = settled(keyed(distinct, part, False).withColumn("nth", F.row_number().over(in_key)).where(
+            F.col("nth") <= FRONT + 1), "earliest-lines")
+        crowded.append(earliest.where(F.col("nth") > FRONT).select("key"))
+        front.append(settled(met(keyed(seeking, part, True), earliest.where(F.col("nth") <= FRONT)), "line-pairs"))
+    near = matching(front)
+    # lines that are still there may match a later one of a crowded key, or be matched by it
+    left = lambda rows: rows.join(near.select("id"), "id", "left_anti")
+    rest = []
+    for part, keys in enumerate(crowded):
+        if not keys.isEmpty():
+            probing, indexed = (keyed(rows, part, shifted).join(keys, "key", "left_semi")
+                                for rows, shifted in ((seeking, True), (distinct, False)))
+            rest += [settled(left(met(side, other)), "line-pairs") for side, other in (
+                (left(probing), indexed), (probing, left(indexed)))]
+    near = near.union(matching(rest)).distinct().withColumn("near", F.lit(True)) if rest else near.withColumn(
+        "near", F.lit(True))
     narrow = lines.select("id", "check", "doc_id", "line_no")
-    firsts = narrow.groupBy("id", "check").agg(F.min(place).alias("first"))
     known = firsts.join(near, ["id", "check"], "left")
     return (narrow.join(known, ["id", "check"])
             .where(F.col("near").isNotNull() | (place > F.col("first"))).select("doc_id", "line_no").distinct())
