@@ -107,48 +107,47 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
         {"start": class_start(below), "most": allowed_edits(below, edits)})
     seeking = distinct.unionByName(lower)
 
-    def keyed(rows: DataFrame, part: int, shifted: bool) -> DataFrame:
+    def keyed(rows: DataFrame, part: int, shifted: bool, *more: str) -> DataFrame:
         return rows.select(F.explode(F.array_distinct(segment_keys(
-            F.col("line"), F.col("start"), F.col("most"), part, shifted))).alias("key"), "id", "first", "letters", "most")
+            F.col("line"), F.col("start"), F.col("most"), part, shifted))).alias("key"), "id", "letters", *more)
 
-    def met(a: DataFrame, b: DataFrame) -> DataFrame:
-        """(id, other): pairs that share a key, the later line as ``id``."""
-        others = b.select("key", F.col("id").alias("other"), F.col("first").alias("other_first"),
-                          F.col("letters").alias("other_letters"))
-        later = F.col("first") > F.col("other_first")
+    def met(probing: DataFrame, indexed: DataFrame) -> DataFrame:
+        """(id, other): pairs that share a key, settled."""
+        others = indexed.select("key", F.col("id").alias("other"), F.col("letters").alias("other_letters"))
         # an edit changes two letter counts by one at most
-        pairs = a.join(others, "key").where((F.col("id") != F.col("other")) & (
+        pairs = probing.join(others, "key").where((F.col("id") != F.col("other")) & (
             letters_apart("letters", "other_letters") <= 2 * F.col("most")))
-        return pairs.select(F.when(later, F.col("id")).otherwise(F.col("other")).alias("id"),
-                            F.when(later, F.col("other")).otherwise(F.col("id")).alias("other")).distinct()
+        return settled(pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct(),
+                       "line-pairs")
 
     def matching(found: list[DataFrame]) -> DataFrame:
         """(id, check) of the lines that an earlier one matches, among the pairs ``found``."""
-        a = distinct.select("id", "check", F.col("line").alias("a"))
-        b = distinct.select(F.col("id").alias("other"), F.col("line").alias("b"))
-        most = allowed_edits(F.least(F.length("a"), F.length("b")), edits)
-        return settled(reduce(DataFrame.union, found).distinct().join(b, "other").join(a, "id").where(
-            F.call_function("levenshtein", F.col("a"), F.col("b"), most) >= 0).select("id", "check").distinct(), "near-lines")
+        text = lambda name: distinct.select(F.col("id").alias(name), F.struct("first", "id", "check", "line").alias(f"{name}_line"))
+        a, b = F.col("id_line.line"), F.col("other_line.line")
+        near = reduce(DataFrame.union, found).distinct().join(text("id"), "id").join(text("other"), "other").where(
+            F.call_function("levenshtein", a, b, allowed_edits(F.least(F.length(a), F.length(b)), edits)) >= 0)
+        later = F.greatest(*[F.struct(f"{side}.first", f"{side}.id", f"{side}.check") for side in ("id_line", "other_line")])
+        return settled(near.select(later.alias("later")).select("later.id", "later.check").distinct(), "near-lines")
 
     in_key = Window.partitionBy("key").orderBy("first", "id")
     front, crowded = [], []
     for part in range(PARTS):
-        earliest = settled(keyed(distinct, part, False).withColumn("nth", F.row_number().over(in_key)).where(
-            F.col("nth") <= FRONT + 1), "earliest-lines")
-        crowded.append(earliest.where(F.col("nth") > FRONT).select("key"))
-        front.append(settled(met(keyed(seeking, part, True), earliest.where(F.col("nth") <= FRONT)), "line-pairs"))
+        earliest = settled(keyed(distinct, part, False, "first").withColumn("nth", F.row_number().over(in_key)).where(
+            F.col("nth") <= FRONT + 1).drop("first"), "earliest-lines")
+        crowded.append(settled(earliest.where(F.col("nth") > FRONT).select("key"), "crowded-keys"))
+        front.append(met(keyed(seeking, part, True, "most"), earliest.where(F.col("nth") <= FRONT)))
     near = matching(front)
-    # lines that are still there may match a later one of a crowded key, or be matched by it
-    left = lambda rows: rows.join(near.select("id"), "id", "left_anti")
+    # a line that is still there may match any other of a crowded key, as the longer or the shorter one
+    staying = lambda rows: rows.join(near.select("id"), "id", "left_anti")
     rest = []
     for part, keys in enumerate(crowded):
         if not keys.isEmpty():
-            probing, indexed = (keyed(rows, part, shifted).join(keys, "key", "left_semi")
-                                for rows, shifted in ((seeking, True), (distinct, False)))
-            rest += [settled(left(met(side, other)), "line-pairs") for side, other in (
-                (left(probing), indexed), (probing, left(indexed)))]
-    near = near.union(matching(rest)).distinct().withColumn("near", F.lit(True)) if rest else near.withColumn(
-        "near", F.lit(True))
+            among = lambda rows, keys: rows.join(keys.select("key").distinct(), "key", "left_semi")
+            longer = settled(among(keyed(staying(seeking), part, True, "most"), keys), "open-lines")
+            shorter = settled(among(keyed(staying(distinct), part, False), keys), "open-lines")
+            rest += [met(longer, among(keyed(distinct, part, False), longer)),
+                     met(among(keyed(seeking, part, True, "most"), shorter), shorter)]
+    near = (near.union(matching(rest)).distinct() if rest else near).withColumn("near", F.lit(True))
     narrow = lines.select("id", "check", "doc_id", "line_no")
     known = firsts.join(near, ["id", "check"], "left")
     return (narrow.join(known, ["id", "check"])
