@@ -108,24 +108,26 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
     seeking = distinct.unionByName(lower)
 
     def keyed(rows: DataFrame, part: int, shifted: bool, *more: str) -> DataFrame:
+        # many rows for each line, so they carry no more than they must
         return rows.select(F.explode(F.array_distinct(segment_keys(
-            F.col("line"), F.col("start"), F.col("most"), part, shifted))).alias("key"), "id", "letters", *more)
+            F.col("line"), F.col("start"), F.col("most"), part, shifted))).alias("key"), "id", *more)
 
     def met(probing: DataFrame, indexed: DataFrame) -> DataFrame:
         """(id, other): pairs that share a key, settled."""
-        others = indexed.select("key", F.col("id").alias("other"), F.col("letters").alias("other_letters"))
-        # an edit changes two letter counts by one at most
-        pairs = probing.join(others, "key").where((F.col("id") != F.col("other")) & (
-            letters_apart("letters", "other_letters") <= 2 * F.col("most")))
+        pairs = probing.join(indexed.select("key", F.col("id").alias("other")), "key").where("id <> other")
         return settled(pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct(),
                        "line-pairs")
 
     def matching(found: list[DataFrame]) -> DataFrame:
         """(id, check) of the lines that an earlier one matches, among the pairs ``found``."""
-        text = lambda name: distinct.select(F.col("id").alias(name), F.struct("first", "id", "check", "line").alias(f"{name}_line"))
+        text = lambda name: distinct.select(F.col("id").alias(name), F.struct(
+            "first", "id", "check", "letters", "line").alias(f"{name}_line"))
         a, b = F.col("id_line.line"), F.col("other_line.line")
+        most = allowed_edits(F.least(F.length(a), F.length(b)), edits)
+        # an edit changes two letter counts by one at most
         near = reduce(DataFrame.union, found).distinct().join(text("id"), "id").join(text("other"), "other").where(
-            F.call_function("levenshtein", a, b, allowed_edits(F.least(F.length(a), F.length(b)), edits)) >= 0)
+            (letters_apart("id_line.letters", "other_line.letters") <= 2 * most)
+            & (F.call_function("levenshtein", a, b, most) >= 0))
         later = F.greatest(*[F.struct(f"{side}.first", f"{side}.id", f"{side}.check") for side in ("id_line", "other_line")])
         return settled(near.select(later.alias("later")).select("later.id", "later.check").distinct(), "near-lines")
 
@@ -135,7 +137,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
         earliest = settled(keyed(distinct, part, False, "first").withColumn("nth", F.row_number().over(in_key)).where(
             F.col("nth") <= FRONT + 1).drop("first"), "earliest-lines")
         crowded.append(settled(earliest.where(F.col("nth") > FRONT).select("key"), "crowded-keys"))
-        front.append(met(keyed(seeking, part, True, "most"), earliest.where(F.col("nth") <= FRONT)))
+        front.append(met(keyed(seeking, part, True), earliest.where(F.col("nth") <= FRONT)))
     near = matching(front)
     # a line that is still there may match any other of a crowded key, as the longer or the shorter one
     staying = lambda rows: rows.join(near.select("id"), "id", "left_anti")
@@ -143,10 +145,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
     for part, keys in enumerate(crowded):
         if not keys.isEmpty():
             among = lambda rows, keys: rows.join(keys.select("key").distinct(), "key", "left_semi")
-            longer = settled(among(keyed(staying(seeking), part, True, "most"), keys), "open-lines")
+            longer = settled(among(keyed(staying(seeking), part, True), keys), "open-lines")
             shorter = settled(among(keyed(staying(distinct), part, False), keys), "open-lines")
             rest += [met(longer, among(keyed(distinct, part, False), longer)),
-                     met(among(keyed(seeking, part, True, "most"), shorter), shorter)]
+                     met(among(keyed(seeking, part, True), shorter), shorter)]
     near = (near.union(matching(rest)).distinct() if rest else near).withColumn("near", F.lit(True))
     narrow = lines.select("id", "check", "doc_id", "line_no")
     known = firsts.join(near, ["id", "check"], "left")
