@@ -1,7 +1,8 @@
 """Language identification by compression.
 
-For each language, a bounded sample of labelled texts becomes a raw-content zstandard
-dictionary. A text is compressed in blocks with every language's dictionary, and the
+For each language, passages from a bounded sample of labelled texts become a raw-content
+zstandard dictionary. A passage may lie anywhere in its text, so neither what many texts
+begin with nor a very long text fills the dictionary. A text is compressed in blocks with every language's dictionary, and the
 language that gives the fewest bytes wins. If the runner-up is nearly as small, the
 prediction is marked as rejected.
 
@@ -39,12 +40,14 @@ def letters(text: str) -> bytes:
 
 def language_samples(labelled: DataFrame, texts: int = SAMPLED_TEXTS,
                      characters: int = SAMPLED_CHARACTERS) -> dict[str, bytes]:
-    """At most ``texts`` texts for each language, and at most ``characters`` of each.
+    """Passages of ``characters`` characters from at most ``texts`` texts for each language.
 
+    The id draws the place of a passage. A shorter text is taken whole.
     Spark keeps the first rows of each language per task before it shuffles them."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    start = 1 + F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - characters, F.lit(0)) + 1)
     rows = (labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-            .select("lang", "doc_id", F.substring("text", 1, characters).alias("text"))
+            .select("lang", "doc_id", F.substr("text", start.cast("int"), F.lit(characters)).alias("text"))
             .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts))
     samples: dict[str, bytes] = {}
     for row in rows.orderBy("lang", "nth").collect():
@@ -82,7 +85,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, narrow: float = 0.0
 
     ``score`` is the share by which the best language beats the next one, and margins
     under ``narrow`` are rejected. The dictionaries learn from ``sampled_texts`` texts of a
-    language at most, and from the first ``sampled_characters`` of each."""
+    language at most, and from a passage of ``sampled_characters`` in each."""
     samples = language_samples(labelled, sampled_texts, sampled_characters)
     made: list[Compressors] = []
 
