@@ -31,7 +31,6 @@ from vigil.llm.words import WordMemory, text_runs
 
 # Rows that a model is fitted on: for the lexicon, the trees and the calibration.
 LEXICON_ROWS, TREE_ROWS, CALIBRATION_ROWS = 8_000, 20_000, 10_000
-LEXICON_TERMS = 20_000
 BEGINNINGS = range(3, 9)
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous "
                           "votre vos usted ustedes ti tus vosotros".split())
@@ -58,38 +57,37 @@ def terms(word: str) -> Iterator[str]:
 
 def lexicon(labelled: DataFrame, ratio: float = 20.0, least: int = 4) -> frozenset[str]:
     """Terms at least ``ratio`` times as common in toxic texts as in others, from
-    ``labelled`` (text, toxic). At most 20,000 terms are looked at, the commonest first.
+    ``labelled`` (text, toxic).
 
     A text counts a term once for each distinct word that has it, so that a beginning
-    shared by several words of a text weighs more than a chance find."""
-
-    def counted(among: frozenset[str] | None):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found: Counter[str] = Counter()
-                for text in batch["text"]:
-                    words = set(map(folded, (text or "").split()))
-                    found.update(t for w in words for t in terms(w) if among is None or t in among)
-                yield pd.DataFrame({"term": list(found), "n": list(found.values())})
-        return run
-
-    def counts(rows: DataFrame, among: frozenset[str] | None) -> DataFrame:
-        return rows.select("text").mapInPandas(counted(among), "term string, n long").groupBy("term").agg(
-            F.sum("n").alias("n"))
+    shared by several words of a text weighs more than a chance find. All terms are
+    compared in Spark; only those that qualify reach the driver."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                found[toxic].update(set(map(folded, (text or "").split())))
+            for toxic, n in found.items():
+                times, none = list(n.values()), [0] * len(n)
+                yield pd.DataFrame({"word": list(n), "toxic": times if toxic else none, "other": none if toxic else times},
+                                   dtype=object)
+
+    @F.pandas_udf("array<string>")
+    def terms_of(words: pd.Series) -> pd.Series:
+        return words.map(lambda word: list(terms(word)))
 
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    common = counts(labelled.where("toxic = 1"), None).where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(
-        LEXICON_TERMS).collect()
-    toxic = {r["term"]: r["n"] for r in common}
-    other = {r["term"]: r["n"] for r in counts(labelled.where("toxic = 0"), frozenset(toxic)).collect()}
     scale = totals.get(0, 0) / max(1, totals.get(1, 0))
+    words = labelled.select("text", "toxic").mapInPandas(counted, "word string, toxic long, other long").groupBy(
+        "word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    counts = words.select(F.explode(terms_of("word")).alias("term"), "toxic", "other").groupBy("term").agg(
+        F.sum("toxic").alias("n"), F.sum("other").alias("other"),
+        F.max(F.when(F.col("toxic") >= least, F.col("toxic")).otherwise(0)).alias("single"))
     # a beginning that mostly comes from one word would only add that word's look-alikes
-    single: Counter[str] = Counter()
-    for term, n in toxic.items():
-        if term.endswith("."):
-            single.update({b: n - single[b] for b in terms(term) if n > single[b]})
-    return frozenset(t for t, n in toxic.items() if n * scale >= ratio * (other.get(t, 0) + 0.5)
-                     and (t.endswith(".") or n >= 2 * single[t]))
+    telling = counts.where((F.col("n") >= least) & (F.col("n") * scale >= ratio * (F.col("other") + 0.5))
+                           & (F.col("term").endswith(".") | (F.col("n") >= 2 * F.col("single"))))
+    return frozenset(r["term"] for r in telling.select("term").collect())
 
 
 class WordSigns(WordMemory):
