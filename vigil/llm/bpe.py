@@ -4,7 +4,8 @@ A word starts as single symbols. Each leaf of its tree holds the merge rank of a
 and its right neighbour, each node the smaller of its children, so the root yields the
 leftmost pair of lowest rank. A merge changes up to three leaves, each in logarithmic
 time, until no mergeable pair is left. The trees of many words are arrays that take
-their next merges together; a word has its own path up the tree at every step.
+their next merges together; a word has its own path up the tree at every step. A long
+word has a tree to itself, where a change climbs only as far as it alters a node.
 
 Normalisation, splitting and vocabulary come from a tokenizer file; results equal those
 of the tokenizers library with truncation and padding off. Words repeat, so their ids
@@ -23,6 +24,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -33,13 +35,15 @@ from tokenizers import Tokenizer
 
 from vigil.llm.words import WordMemory, text_runs
 
-NO_PAIR = np.iinfo(np.int64).max
+NO_PAIR = int(np.iinfo(np.int64).max)
+LONG_WORD = 512
 
 
 class PairRanks:
     """Merge ranks and results of adjacent symbol ids."""
 
     def __init__(self, merges: list[tuple[int, int, int]]):
+        self.merges = {(a, b): (rank, merged) for rank, (a, b, merged) in enumerate(merges)}
         left, right, self.result = np.array(merges, dtype=np.int64).T.reshape(3, -1)
         keys = left << 32 | right
         self.order = np.argsort(keys)
@@ -103,6 +107,44 @@ def merge_words(words: list[list[int]], ranks: PairRanks) -> list[list[int]]:
     return [merged[a:b] for a, b in zip([0, *ends], ends)]
 
 
+def merge_long_word(symbols: list[int], ranks: PairRanks) -> list[int]:
+    """The same for one word, whatever its length."""
+    merges, size = ranks.merges, len(symbols)
+    width = 1 << size.bit_length()
+    symbols, after, before = [*symbols, -1], list(range(1, size + 2)), list(range(-1, size))
+
+    def leaf(at: int) -> int:
+        merge = merges.get((symbols[at], symbols[after[at]]))
+        return NO_PAIR if merge is None else merge[0] * width + at
+
+    tree = [NO_PAIR] * width + [leaf(at) for at in range(size)] + [NO_PAIR] * (width - size)
+    for node in range(width - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+    def change(at: int, value: int) -> None:
+        node = at + width
+        tree[node] = value
+        while node > 1:
+            beside = tree[node ^ 1]
+            node >>= 1
+            value = beside if beside < value else value
+            if tree[node] == value:
+                break
+            tree[node] = value
+
+    while tree[1] != NO_PAIR:
+        at = tree[1] % width
+        right = after[at]
+        symbols[at], symbols[right] = merges[symbols[at], symbols[right]][1], -1
+        after[at] = after[right]
+        before[after[right]] = at
+        change(right, NO_PAIR)
+        change(at, leaf(at))
+        if before[at] >= 0:
+            change(before[at], leaf(before[at]))
+    return [symbol for symbol in symbols if symbol >= 0]
+
+
 class WordEncoder(WordMemory):
     """Words between spaces -> (ids, tokens), each as text with a space before every item."""
 
@@ -138,9 +180,11 @@ class WordEncoder(WordMemory):
         for part in set().union(*parts):
             by_width.setdefault(len(part).bit_length(), []).append(part)
         made = {}
-        for alike in by_width.values():
+        for width, alike in by_width.items():
             symbols = [[*map(self.inner.__getitem__, p[:-1]), self.last[p[-1]]] for p in alike]
-            made.update(zip(alike, map(self.written, merge_words(symbols, self.ranks))))
+            merged = (merge_words(symbols, self.ranks) if width < LONG_WORD.bit_length()
+                      else [merge_long_word(s, self.ranks) for s in symbols])
+            made.update(zip(alike, map(self.written, merged)))
         for word, own in zip(words, parts):
             if len(own) == 1:
                 yield word, made[own[0]]
@@ -168,10 +212,21 @@ class WordEncoder(WordMemory):
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    gc.disable()  # looking for cycles among millions of remembered strings takes a third of the time
     return WordEncoder(path)
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Looking for cycles among millions of remembered strings takes a third of the time."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 def encoded_documents(docs: DataFrame, tokenizer_path: str | None = None, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """(doc_id, ids, decoded): every whole text as ids joined by spaces, and decoded again."""
@@ -179,7 +234,8 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str | None = None, doc_id
 
     @F.pandas_udf("ids string, decoded string")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(word_encoder(path).encode(texts)), columns=["ids", "decoded"])
+        with no_cycle_search():
+            return pd.DataFrame(list(word_encoder(path).encode(texts)), columns=["ids", "decoded"])
 
     return docs.select(F.col(doc_id).alias("doc_id"), encode(text).alias("e")).select("doc_id", "e.*")
 
@@ -193,8 +249,9 @@ def encoding_digests(docs: DataFrame, tokenizer_path: str | None = None, doc_id:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(ids.count(" ") + bool(ids), sha256(ids), sha256(decoded))
-                             for ids, decoded in word_encoder(path).encode(texts)],
-                            columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        with no_cycle_search():
+            return pd.DataFrame([(ids.count(" ") + bool(ids), sha256(ids), sha256(decoded))
+                                 for ids, decoded in word_encoder(path).encode(texts)],
+                                columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(doc_id).alias("doc_id"), digest(text).alias("d")).select("doc_id", "d.*")

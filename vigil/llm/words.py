@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 400_000, 1 << 25
 RUN_CHARACTERS = 1 << 20
 
 
 class WordMemory(dict):
     """word -> result. ``compute`` takes the distinct words that aren't known yet.
 
-    A full memory starts anew, so its size doesn't grow with the texts."""
+    A full memory starts anew, so its size grows neither with the texts nor with long words."""
+
+    characters = 0
 
     def compute(self, words: list[str]) -> Iterable[tuple[str, object]]:
         raise NotImplementedError
@@ -19,9 +21,12 @@ class WordMemory(dict):
     def learn(self, words: Iterable[str]) -> None:
         distinct = set(words)
         new = [w for w in distinct if w not in self]
-        if len(self) + len(new) > REMEMBERED_WORDS:
+        size = sum(map(len, new))
+        if len(self) + len(new) > REMEMBERED_WORDS or self.characters + size > REMEMBERED_CHARACTERS:
             self.clear()
             new = list(distinct)
+            self.characters, size = 0, sum(map(len, new))
+        self.characters += size
         self.update(self.compute(new))
 
 
