@@ -2,9 +2,9 @@
 
 Each text is measured once. Mergeable quantile sketches (KLL) of the rates then give the
 usual range for every language and source, and a text is kept if no rate lies far outside
-that range: more than three quartile distances beyond the quartile. Where a language and
-source have too few texts to tell what is usual, all texts of the language do, or else all
-texts. Two fixed base rules come first: too few words, or mostly repeated passages.
+that range: more than three quartile distances beyond the quartile. The fewer texts a
+language and source have, the more the range of all texts of the language counts beside
+their own, and likewise for small languages and all texts. Two fixed base rules come first: too few words, or mostly repeated passages.
 
 Everything is built-in SQL functions. The text stays in its row, and only the narrow
 measures are shuffled. Null, empty and blank texts have no words and fail the base rules.
@@ -24,7 +24,7 @@ SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 QUARTILE_DISTANCES = 3.0
-LEAST_TEXTS = 30  # fewer don't give a usual range of their own
+PRIOR_TEXTS = 30  # how many texts the wider group's range counts as
 
 # Rates that have a usual range, with the least quartile distance to assume: where nearly
 # all texts agree, a text that differs a little isn't an outlier.
@@ -93,19 +93,22 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.expr(rate)).alias(name)
                                         for name, (rate, _) in RATES.items()]), "rate-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RATES]]
-    usable = lambda level: F.struct("n", *RATES).alias(level)
-    by_lang = sketches.groupBy("lang").agg(*merged).select("lang", usable("of_lang"))
-    overall = sketches.agg(*merged).select(usable("of_all"))
-    enough = lambda level: F.when(F.col(level)["n"] >= LEAST_TEXTS, F.col(level))
-    sketches = (sketches.select("lang", "source", usable("own")).join(by_lang, "lang").crossJoin(F.broadcast(overall))
-                .select("lang", "source", F.coalesce(enough("own"), enough("of_lang"), F.col("of_all")).alias("s"))
-                .select("lang", "source", "s.*"))
-    quartile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
-    limits = sketches
+    quartiles = lambda level: F.struct("n", *[F.kll_sketch_get_quantile_double(name, F.lit(q / 100)).alias(f"{name}_{q}")
+                                              for name in RATES for q in (25, 75)]).alias(level)
+    by_lang = sketches.groupBy("lang").agg(*merged).select("lang", quartiles("of_lang"))
+    overall = sketches.agg(*merged).select(quartiles("of_all"))
+    limits = sketches.select("lang", "source", quartiles("own")).join(by_lang, "lang").crossJoin(F.broadcast(overall))
+
+    def pooled(level: str, name: str, wider: Column) -> Column:
+        n = F.col(level)["n"]
+        return (n * F.col(level)[name] + PRIOR_TEXTS * wider) / (n + PRIOR_TEXTS)
+
+    quartile = lambda name, q: pooled("own", f"{name}_{q}", pooled("of_lang", f"{name}_{q}", F.col("of_all")[f"{name}_{q}"]))
     for name, (_, least) in RATES.items():
-        reach = QUARTILE_DISTANCES * F.greatest(quartile(name, 0.75) - quartile(name, 0.25), F.lit(least))
-        limits = limits.withColumn(name, F.struct((quartile(name, 0.25) - reach).alias("low"),
-                                                  (quartile(name, 0.75) + reach).alias("high")))
+        reach = QUARTILE_DISTANCES * F.greatest(quartile(name, 75) - quartile(name, 25), F.lit(least))
+        limits = limits.withColumn(name, F.struct((quartile(name, 25) - reach).alias("low"),
+                                                  (quartile(name, 75) + reach).alias("high")))
+    limits = limits.drop("own", "of_lang", "of_all")
     usual = F.lit(True)
     for name, (rate, _) in RATES.items():
         usual = usual & F.expr(rate).between(F.col(f"{name}.low"), F.col(f"{name}.high"))
