@@ -1,14 +1,16 @@
 """URL filter: rules first, then a character language model for URLs without a rule.
 
 Rules name a host, with all its subdomains, and a path prefix; the longest that fits
-decides. The URLs that rules allow and block train two smoothed Markov models over
-characters, in which each context falls back on the next shorter one as far as its own
-counts are few. A URL without a rule is allowed if its log-likelihood difference per
-character lies on the allowed side of the midpoint between the two training classes.
+decides. Of the URLs that rules allow and block, most train two smoothed Markov models
+over characters, in which each context falls back on the next shorter one as far as its
+own counts are few. The rest calibrate them: a URL without a rule is allowed if its
+log-likelihood difference per character lies on the allowed side of the midpoint between
+the two classes, as measured on URLs that the models haven't seen.
 
 Everything is built-in SQL functions. Null URLs and URLs without ``://`` have an empty
 host and path and no rule; they score 0 characters and are allowed. If rules allow or
-block nothing in the table, URLs without a rule are allowed. Repeated rows are judged
+block nothing in the table, URLs without a rule are allowed. A class of which no URL was
+kept for calibration is measured on those it was trained on. Repeated rows are judged
 alike, an empty table gives an empty result, other columns are ignored.
 """
 
@@ -25,6 +27,7 @@ from vigil.llm.storage import settled
 ALLOW, BLOCK = "allow", "block"
 CONTEXT = 4  # characters of the longest context, and the padding before a URL
 BACKOFF = 4.0  # how many observations the shorter context counts as
+CALIBRATION = 5  # one URL in so many is kept for calibration
 SALTS = 16  # shares into which the places of a very common character sequence are split
 
 
@@ -83,12 +86,15 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     host, path = url_parts(F.col(url))
     judged = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path")).withColumn(
         "found", rule_for(F.col("host"), F.col("path"), rules))
-    judged = settled(judged.select("page_id", "host", "path", "found.rule", "found.verdict"), "ruled-urls")
+    # equal URLs lie on the same side
+    judged = settled(judged.select("page_id", "host", "path", "found.rule", "found.verdict", (
+        F.pmod(F.xxhash64("host", "path"), F.lit(CALIBRATION)) == 0).alias("unseen")), "ruled-urls")
 
     padded = F.concat(F.lit(" " * CONTEXT), F.col("host"), F.col("path"))
     size = F.length("host") + F.length("path")
     grams = F.when(size > 0, F.transform(F.sequence(F.lit(1), size), lambda i: F.substr(padded, i, F.lit(CONTEXT + 1))))
-    places = judged.select("page_id", "verdict", F.explode(grams).alias("gram"))
+    places = judged.select("page_id", F.when(~F.col("unseen"), F.col("verdict")).alias("verdict"),
+                           F.explode(grams).alias("gram"))
     sequences = settled(places.groupBy("gram").agg(
         F.count_if(F.col("verdict") == ALLOW).alias(ALLOW), F.count_if(F.col("verdict") == BLOCK).alias(BLOCK)),
         "url-sequences")
@@ -98,7 +104,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
         places.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")).join(salted, ["gram", "salt"])
         .groupBy("page_id").agg(F.avg("score").alias("score")), "url-scores")
     classes = {r["verdict"]: r["score"] for r in judged.where("verdict IS NOT NULL").join(scored, "page_id")
-               .groupBy("verdict").agg(F.avg("score").alias("score")).collect()}
+               .groupBy("verdict").agg(F.coalesce(F.avg(F.when(F.col("unseen"), F.col("score"))), F.avg("score")).alias("score"))
+               .collect()}
     middle = (classes[ALLOW] + classes[BLOCK]) / 2 if len(classes) == 2 else float("-inf")
     likely = F.when(F.coalesce("score", F.lit(float("inf"))) >= middle, ALLOW).otherwise(BLOCK)
     return judged.join(scored, "page_id", "left").select(
