@@ -57,13 +57,18 @@ class WordCounts(WordMemory):
 
         Inserts ``words`` in order: one forward step for each node of their trie. The start of
         a character that counts as bytes is given as -1."""
-        path, scores, counts, starts, endings = "", [0.0], [0], [0], self.endings
+        path, scores, counts, starts, endings, byte_score = "", [0.0], [0], [0], self.endings, self.byte_score
         for word in sorted([WORD_START + w for w in words]):
-            shared = next((i for i, (a, b) in enumerate(zip(path, word)) if a != b), min(len(path), len(word)))
+            shared = 0
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                shared += 1
             del scores[shared + 1:], counts[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                size = len(word[end - 1].encode())
-                best, tokens, last = scores[end - 1] + size * self.byte_score, counts[end - 1] + size, -1
+                character = word[end - 1]
+                size = 1 if character < "\x80" else len(character.encode())
+                best, tokens, last = scores[end - 1] + size * byte_score, counts[end - 1] + size, -1
                 for start in range(end - 1, -1, -1):
                     score = endings.get(word[start:end])
                     if score is None:
