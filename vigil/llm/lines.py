@@ -35,7 +35,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.storage import settled
+from vigil.llm.storage import passing_tables, settled
 
 SHORTEST = 20
 LETTERS = "eaintrosludh"  # the commonest of Latin scripts
@@ -54,22 +54,22 @@ def allowed_edits(size: Column, edits: int) -> Column:
     return edits * F.greatest(F.length(F.bin(size)) - 5, F.lit(1))
 
 
-def segment_keys(line: Column, start: Column, most: Column, part: int, shifted: bool) -> Column:
-    """Keys of the segments of a class whose number is ``part`` modulo PARTS.
+def segment_keys(lines: DataFrame, part: int, shifted: bool, *more: str) -> DataFrame:
+    """(key, id, *more): keys of the segments whose number is ``part`` modulo PARTS.
 
-    ``start`` and ``most`` are the class's shortest length and its edits. With ``shifted``,
-    the keys of all substrings that may equal such a segment of a line no longer than this."""
-    length = F.floor(start / (most + 1)).cast("int")
-
-    def keys(number: Column) -> Column:
-        # the first surviving segment that has no more edits before it than its number has
-        # exactly that many there, and the rest at most behind it
-        shifts = F.sequence(-F.least(number, most - number), number) if shifted else F.array(F.lit(0))
-        return F.transform(shifts, lambda shift: F.xxhash64(
-            start, number, F.substr(line, number * length + shift + 1, length)))
-
-    numbers = F.filter(F.sequence(F.lit(0), most), lambda number: number % PARTS == part)
-    return F.flatten(F.transform(numbers, keys))
+    ``lines`` name their class's shortest length and its edits as ``start`` and ``most``. With
+    ``shifted``, the keys of all substrings that may equal such a segment of a line no longer
+    than this. Rows are many, so they carry no more than they must."""
+    number, most = F.col("number"), F.col("most")
+    length = F.floor(F.col("start") / (most + 1)).cast("int")
+    # the first surviving segment that has no more edits before it than its number has
+    # exactly that many there, and the rest at most behind it
+    shifts = F.sequence(-F.least(number, most - number), number) if shifted else F.array(F.lit(0))
+    return (lines.select("id", "line", "start", "most", *more, F.explode(F.when(
+                most >= part, F.sequence(F.lit(part), most, F.lit(PARTS)))).alias("number"))
+            .select("*", F.explode(shifts).alias("shift"))
+            .select(F.xxhash64("start", "number", F.substr("line", number * length + F.col("shift") + 1, length)).alias("key"),
+                    "id", *[(F.col(name) & (F.col("shift") == 0)).alias(name) if name == "own" else name for name in more]))
 
 
 def letter_counts(line: Column) -> Column:
@@ -95,67 +95,62 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST, do
              .withColumn("id", F.xxhash64("line")).withColumn("check", F.xxhash64(F.lit(1), "line")))
     place = F.struct("doc_id", "line_no")
     firsts = lines.groupBy("id", "check").agg(F.min(place).alias("first"))
-    size = F.length("line")
-    distinct = lines.where(size >= shortest).groupBy("line").agg(F.min(place).alias("first"))
-    distinct = settled(distinct.select(
-        F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check"), "first",
-        letter_counts(F.col("line")).alias("letters"), size.alias("size"), class_start(size).alias("start"),
-        allowed_edits(size, edits).alias("most"), "line"), "distinct-lines")
-    # a line just above its class's start may also match one of the class below
-    below = F.col("start") - 1
-    lower = distinct.where((F.col("size") - allowed_edits(below, edits) < F.col("start")) & (below >= shortest)).withColumns(
-        {"start": class_start(below), "most": allowed_edits(below, edits)})
-    seeking = distinct.unionByName(lower)
-
-    def keyed(rows: DataFrame, part: int, shifted: bool, *more: str) -> DataFrame:
-        # many rows for each line, so they carry no more than they must
-        return rows.select(F.explode(F.array_distinct(segment_keys(
-            F.col("line"), F.col("start"), F.col("most"), part, shifted))).alias("key"), "id", *more)
-
-    def met(probing: DataFrame, indexed: DataFrame) -> DataFrame:
-        """(id, other): pairs that share a key, settled."""
-        pairs = probing.join(indexed.select("key", F.col("id").alias("other")), "key").where("id <> other")
-        return settled(pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct(),
-                       "line-pairs")
-
-    def matching(found: list[DataFrame]) -> DataFrame:
-        """(id, check) of the lines that an earlier one matches, among the pairs ``found``."""
-        text = lambda name: distinct.select(F.col("id").alias(name), F.struct(
-            "first", "id", "check", "letters", "line").alias(f"{name}_line"))
-        a, b = F.col("id_line.line"), F.col("other_line.line")
-        most = allowed_edits(F.least(F.length(a), F.length(b)), edits)
-        # an edit changes two letter counts by one at most
-        near = reduce(DataFrame.union, found).distinct().join(text("id"), "id").join(text("other"), "other").where(
-            (letters_apart("id_line.letters", "other_line.letters") <= 2 * most)
-            & (F.call_function("levenshtein", a, b, most) >= 0))
-        later = F.greatest(*[F.struct(f"{side}.first", f"{side}.id", f"{side}.check") for side in ("id_line", "other_line")])
-        return settled(near.select(later.alias("later")).select("later.id", "later.check").distinct(), "near-lines")
-
-    in_key = Window.partitionBy("key").orderBy("first", "id")
-    front, crowded = [], []
-    for part in range(PARTS):
-        earliest = settled(keyed(distinct, part, False, "first").withColumn("nth", F.row_number().over(in_key)).where(
-            F.col("nth") <= FRONT + 1).drop("first"), "earliest-lines")
-        crowded.append(settled(earliest.where(F.col("nth") > FRONT).select("key"), "crowded-keys"))
-        front.append(met(keyed(seeking, part, True), earliest.where(F.col("nth") <= FRONT)))
-    near = matching(front)
-    # a line that is still there may match any other of a crowded key, as the longer or the shorter one
-    staying = lambda rows: rows.join(near.select("id"), "id", "left_anti")
-    rest = []
-    for part, keys in enumerate(crowded):
-        if not keys.isEmpty():
-            among = lambda rows, keys: rows.join(keys.select("key").distinct(), "key", "left_semi")
-            longer = settled(among(keyed(staying(seeking), part, True), keys), "open-lines")
-            shorter = settled(among(keyed(staying(distinct), part, False), keys), "open-lines")
-            rest += [met(longer, among(keyed(distinct, part, False), longer)),
-                     met(among(keyed(seeking, part, True), shorter), shorter)]
-    near = (near.union(matching(rest)).distinct() if rest else near).withColumn("near", F.lit(True))
-    narrow = lines.select("id", "check", "doc_id", "line_no")
-    known = firsts.join(near, ["id", "check"], "left")
-    return (narrow.join(known, ["id", "check"])
+    near = near_lines(lines.where(F.length("line") >= shortest).groupBy("id", "check").agg(
+        F.min(place).alias("first"), F.any_value("line").alias("line")), edits, shortest)
+    known = firsts.join(near.withColumn("near", F.lit(True)), ["id", "check"], "left")
+    return (lines.select("id", "check", "doc_id", "line_no").join(known, ["id", "check"])
             .where(F.col("near").isNotNull() | (place > F.col("first"))).select("doc_id", "line_no").distinct())
 
 
+def near_lines(distinct: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """(id, check) of the lines in ``distinct`` (id, check, first, line) that match one with an earlier ``first``."""
+    with passing_tables(distinct.sparkSession) as passing:
+        size = F.length("line")
+        distinct = passing(distinct.select(
+            "id", "check", "first", letter_counts(F.col("line")).alias("letters"), size.alias("size"),
+            class_start(size).alias("start"), allowed_edits(size, edits).alias("most"), "line"), "distinct-lines")
+        # a line just above its class's start may also match one of the class below
+        below = F.col("start") - 1
+        lower = distinct.where((F.col("size") - allowed_edits(below, edits) < F.col("start")) & (below >= shortest)).withColumns(
+            {"start": class_start(below), "most": allowed_edits(below, edits)})
+        seeking = distinct.withColumn("own", F.lit(True)).unionByName(lower.withColumn("own", F.lit(False)))
+
+        def ordered(pairs: DataFrame) -> DataFrame:
+            return pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+
+        def matching(found: DataFrame) -> DataFrame:
+            """(id, check) of the lines that an earlier one matches, among the pairs ``found``."""
+            text = lambda name: distinct.select(F.col("id").alias(name), F.struct(
+                "first", "id", "check", "letters", "line").alias(f"{name}_line"))
+            a, b = F.col("id_line.line"), F.col("other_line.line")
+            most = allowed_edits(F.least(F.length(a), F.length(b)), edits)
+            # an edit changes two letter counts by one at most
+            near = ordered(found).join(text("id"), "id").join(text("other"), "other").where(
+                (letters_apart("id_line.letters", "other_line.letters") <= 2 * most)
+                & (F.call_function("levenshtein", a, b, most) >= 0))
+            later = F.greatest(*[F.struct(f"{side}.first", f"{side}.id", f"{side}.check") for side in ("id_line", "other_line")])
+            return settled(near.select(later.alias("later")).select("later.id", "later.check").distinct(), "near-lines")
+
+        in_key = Window.partitionBy("key").orderBy("first", "id")
+        met = []
+        for part in range(PARTS):
+            earliest = segment_keys(distinct, part, False, "first").withColumn("nth", F.row_number().over(in_key)).where(
+                F.col("nth") <= FRONT + 1).select("key", F.col("id").alias("other"), "nth")
+            # whoever meets the line after the front has a crowded key
+            met.append(passing(segment_keys(seeking, part, True, "own").join(earliest, "key").where(
+                (F.col("nth") > FRONT) | (F.col("id") != F.col("other"))), "line-pairs"))
+        met = reduce(DataFrame.union, met)
+        near = matching(met.where(F.col("nth") <= FRONT))
+        # a line that is still there may match any other of a crowded key, as the longer or the shorter one
+        crowded = met.where(F.col("nth") > FRONT).select("key", "id", "own").distinct()
+        staying = passing(crowded.join(near.select("id"), "id", "left_anti").select("key", "id", "own"), "open-lines")
+        if staying.isEmpty():
+            return near
+        other = lambda rows: rows.select("key", F.col("id").alias("other"))
+        pairs = staying.join(other(crowded.where("own")), "key").union(crowded.join(other(staying.where("own")), "key"))
+        return near.union(matching(passing(ordered(pairs.where("id <> other")), "line-pairs"))).distinct()
+
+
 def removals(docs: DataFrame, **matching) -> DataFrame:
     """(doc_id, removed): the sorted numbers of each document's lines to remove, if any."""
     return repeated_lines(docs, **matching).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
