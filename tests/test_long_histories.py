@@ -57,3 +57,14 @@ def test_what_comes_later_is_found_across_blocks(spark):
         found, plain = (with_later(rows, ["rule_id"], order, columns, blockwise).select("seq", *columns).collect()
                         for blockwise in (True, False))
         assert sorted(found, key=lambda r: r.seq) == sorted(plain, key=lambda r: r.seq)
+
+
+def test_versions_are_repeated_by_the_day_only_where_a_device_has_many(spark):
+    readings = spark.sql("SELECT 'a' AS device_key, timestamp'2026-03-01' + make_interval(0, 0, 0, id) AS record_ts FROM range(32)")
+    few = spark.sql("SELECT 'a' AS device_key, id AS rule_id, timestamp'2026-01-01' AS valid_from, CAST(null AS timestamp) AS valid_to FROM range(5)")
+    many = few.union(spark.sql("SELECT 'b', id, timestamp'2026-03-02', timestamp'2026-03-02 01:00:00' FROM range(5000)"))
+    for versions, periods in ((few, 4), (many, 32)):
+        keyed, spread = asof.in_blocks(readings, versions, 86_400, "record_ts")
+        assert keyed.count() == 32
+        assert spread.where("device_key = 'a'").count() == 5 * periods
+        assert asof.pair_as_of(readings, versions).count() == 5 * 32
