@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from rows import reading, readings_df, rule, rules_df
+from vigil.operators.bindings import binding_versions
 from vigil.plans import queries as Q
 from vigil.plans import replay as R
 from vigil.sources import tables as T
@@ -40,3 +44,22 @@ def test_type_filter_reaches_the_scan(spark, sf001):
     formatted = Q.energy_meter_alerts(spark, sf001)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "EqualTo(device_type,EnergyMeter)" in formatted
+
+
+def test_pairs_are_folded_where_the_join_left_them(spark):
+    readings, changes = readings_df(spark, [reading(1)]), rules_df(spark, [rule()])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (R.pair_rows, R.outcome_rows, R.error_rows):
+            text = plan_text(rows(R.evaluate(readings, changes)))
+            assert "SortMergeJoin [device_key" in text
+            assert not re.search(r"hashpartitioning\(seq#\d+L?, device_key", text)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rule_versions_are_worked_out_once(spark):
+    readings, changes = readings_df(spark, [reading(1)]), rules_df(spark, [rule()])
+    windows = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+    assert windows(R.evaluate(readings, changes)) == windows(binding_versions(changes)) > 0
