@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from rows import reading, readings_df, rule, rules_df
+from vigil.operators.arrival import with_arrival
 from vigil.operators.bindings import binding_versions
 from vigil.plans import queries as Q
 from vigil.plans import replay as R
@@ -63,3 +64,10 @@ def test_rule_versions_are_worked_out_once(spark):
     readings, changes = readings_df(spark, [reading(1)]), rules_df(spark, [rule()])
     windows = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
     assert windows(R.evaluate(readings, changes)) == windows(binding_versions(changes)) > 0
+
+
+def test_times_of_arrival_are_found_without_sorting_whole_rows(spark):
+    formatted = with_arrival(readings_df(spark, [reading(1)]))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sorted_rows = re.findall(r"\(\d+\) Sort\s*\nInput \[\d+\]: (.*)", formatted)
+    assert sorted_rows and all("firmware_version" not in columns for columns in sorted_rows)
