@@ -66,6 +66,12 @@ def test_rule_versions_are_worked_out_once(spark):
     assert windows(R.evaluate(readings, changes)) == windows(binding_versions(changes)) > 0
 
 
+def test_redelivered_rule_changes_are_dropped_once(spark):
+    """Repeats make no difference to what comes later, so only the versions themselves need them gone."""
+    plan = binding_versions(rules_df(spark, [rule()]))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[seq#\d+L?\]", plan)) == 1
+
+
 def test_times_of_arrival_are_found_without_sorting_whole_rows(spark):
     formatted = with_arrival(readings_df(spark, [reading(1)]))._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
